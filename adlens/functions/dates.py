@@ -30,3 +30,10 @@ def request_time_dashed(c: Column | str = "requestdate") -> Column:
     """Timestamp of ``yyyy-MM-dd HH:mm:ss`` text only, or null."""
     c = F.col(c) if isinstance(c, str) else c
     return _from_parts(c, _DASH, (1, 2, 3, 4, 5, 6))
+
+
+def hour_start(ts: Column) -> Column:
+    """The ``timestamp_ntz`` hour that holds ``ts`` (no time zone involved)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )

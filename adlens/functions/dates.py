@@ -37,3 +37,18 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_utc_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals ``ts`` (for watermarks, which
+    need a zoned timestamp); no session time zone is involved."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_micros(micros)
+
+
+def utc_instant_to_ntz(instant: Column) -> Column:
+    """Inverse of ``ntz_to_utc_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))

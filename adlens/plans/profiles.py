@@ -119,7 +119,7 @@ def profile_build_store(spark: SparkSession, data_dir: str, version: int | None
     v = version if version is not None else store.max_version() + 1
     profiles = _profiles(spark, data_dir)
     store.append(PR.nest_profiles(profiles), v, PS.DEFAULT_FAMILY)
-    written = store.rows().where((F.col("family") == PS.DEFAULT_FAMILY) & (F.col("version") == v))
+    written = store.written_rows().where((F.col("family") == PS.DEFAULT_FAMILY) & (F.col("version") == v))
     return written.select("user_key", F.explode("tags").alias("t")).select(
         "user_key", F.col("t.tag").alias("tag"), F.col("t.weight").alias("weight")
     )

@@ -43,7 +43,7 @@ class ProfileStore:
         parts = [self.spark.read.parquet(p).select(*PROFILE_STORE_SCHEMA.fieldNames()) for p in self.base_paths]
         written = self._written_rows()
         if written is not None:
-            parts.append(written)
+            parts.append(written.select(*PROFILE_STORE_SCHEMA.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
         return reduce(DataFrame.unionByName, parts)
@@ -54,13 +54,25 @@ class ProfileStore:
         return int(row["v"]) if row and row["v"] is not None else 0
 
     def append(self, profiles: DataFrame, version: int, family: str = DEFAULT_FAMILY) -> None:
-        """Appends nested profiles ``(user_key, tags)`` as one new version."""
+        """Writes nested profiles ``(user_key, tags)`` as one new version.
+
+        Each version goes to its own ``commit=<version>`` folder, replaced as a
+        whole when the same version is written again. A retried write of a
+        version therefore leaves one copy, never two.
+        """
         out = profiles.select(
             "user_key", F.lit(family).alias("family"), "tags", F.lit(version).cast("bigint").alias("version")
         )
-        out.write.mode("append").parquet(self.write_path)
+        out.write.mode("overwrite").parquet(f"{self.write_path}/commit={version}")
         self._written = True
 
+    def written_rows(self) -> DataFrame:
+        """Rows written through this store (base snapshots excluded)."""
+        rows = self._written_rows()
+        if rows is None:
+            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
+        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
+
     def latest(self, family: str = DEFAULT_FAMILY) -> DataFrame:
         """For every user in the store (any family), the tags of its newest row
         of ``family``; null when the user has no such row."""

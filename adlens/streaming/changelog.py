@@ -1,0 +1,43 @@
+"""An idempotent change log for streaming aggregates, and its current view.
+
+``foreachBatch`` hands each micro-batch's updated aggregate rows to
+``write_batch``, which replaces the folder ``batch_id=<n>`` of that batch.
+``current_view`` reads all batches and keeps, per key, the row of the
+highest batch id: the running aggregate as of the last committed batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, path)
+
+    return _write
+
+
+def current_view(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Latest row per key over all written batches (``batch_id`` dropped)."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
+    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Processes everything available now, then stops (restartable from ``checkpoint``)."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise exc

@@ -10,26 +10,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DASH = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_EITHER = r"^(\d{4})([-/])(\d{2})\2(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
-def _from_parts(c: Column, pattern: str, groups: tuple[int, ...]) -> Column:
-    parts = [F.regexp_extract(c, pattern, g).try_cast("int") for g in groups]
-    ts = F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)"))
+# Both layouts put every part at a fixed position; the separator must repeat.
+_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EITHER = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# (start, length) of year, month, day, hour, minute and second in the text.
+_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+
+
+def _from_parts(c: Column, pattern: str, whole_hour: bool = False) -> Column:
+    """One regex test of the layout, then each part cut out by position.
+
+    Cutting by position costs far less than a regex capture per part, and
+    impossible dates such as Feb 30 still give null.
+    """
+    y, mo, d, h, mi, s = [F.substring(c, pos, n).try_cast("int") for pos, n in _PARTS]
+    if whole_hour:
+        mi, s = F.lit(0), F.lit(0)
+    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
     return F.when(c.rlike(pattern), ts)
 
 
 def request_time(c: Column | str = "requestdate") -> Column:
     """Timestamp of text in either accepted layout, or null (invalid dates too)."""
     c = F.col(c) if isinstance(c, str) else c
-    return _from_parts(c, _EITHER, (1, 3, 4, 5, 6, 7))
+    return _from_parts(c, _EITHER)
 
 
 def request_time_dashed(c: Column | str = "requestdate") -> Column:
     """Timestamp of ``yyyy-MM-dd HH:mm:ss`` text only, or null."""
     c = F.col(c) if isinstance(c, str) else c
-    return _from_parts(c, _DASH, (1, 2, 3, 4, 5, 6))
+    return _from_parts(c, _DASH)
+
+
+def request_hour(c: Column | str = "requestdate") -> Column:
+    """The ``timestamp_ntz`` hour of a request time in either layout, or null.
+
+    Null whenever ``request_time`` is null, so an invalid minute or second
+    still discards the row.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(request_time(c).isNotNull(), _from_parts(c, _EITHER, whole_hour=True))
 
 
 def hour_start(ts: Column) -> Column:

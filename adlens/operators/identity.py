@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.dates import hour_start, request_time
+from adlens.functions.dates import request_hour, request_time
 from adlens.functions.identity import has_device_id, id_column, present_id_count, user_key
 from adlens.functions.text import not_blank
 from adlens.operators.topk import top_k
@@ -92,7 +92,7 @@ def hourly_active_devices(events: DataFrame) -> DataFrame:
     Events are first counted per (hour, device), so each hour's distinct count
     is a count of rows of a small pre-aggregated table.
     """
-    hour = hour_start(request_time())
+    hour = request_hour()
     timed = events.select(hour.alias("hour"), user_key().alias("user_key")).where(F.col("hour").isNotNull())
     per_device = timed.groupBy("hour", "user_key").agg(F.count(F.lit(1)).alias("n"))
     return per_device.groupBy("hour").agg(

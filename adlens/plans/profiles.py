@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.config import new_output_dir
+from adlens.config import ensure_checkpoint_dir, new_output_dir
 from adlens.operators import identity as ID
 from adlens.operators import profiles as PR
 from adlens.sources import profile_store as PS
@@ -96,8 +96,14 @@ def audience_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similarity of every device to the default segment's devices."""
-    profiles = _profiles(spark, data_dir)
+    """Similarity of every device to the default segment's devices.
+
+    The profiles feed the seed selection, the norms, the centroid and the
+    scores. They are written once to the session's checkpoint folder, so the
+    event table is scanned once instead of once per use.
+    """
+    ensure_checkpoint_dir(spark)
+    profiles = _profiles(spark, data_dir).checkpoint()
     seeds = PR.audience_segment(profiles)
     return PR.audience_lookalike(profiles, seeds)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import os
 import re
-import uuid
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from adlens.config import output_root
 from adlens.operators import apps as APPS
 from adlens.operators import quality as QA
 from adlens.plans import ingest
@@ -148,7 +148,7 @@ def test_event_quality_audit_matches_pandas(spark, odd_dir):
     assert got == want
 
 
-def test_partitioned_json_and_jdbc_round_trip(spark, scratch_dir):
+def test_partitioned_json_round_trip(spark, scratch_dir):
     counts = spark.createDataFrame(
         [(3, "北京市", "北京市"), (2, "广东省", "深圳市"), (1, "", "")], "ct bigint, provincename string, cityname string"
     )
@@ -156,20 +156,20 @@ def test_partitioned_json_and_jdbc_round_trip(spark, scratch_dir):
     sinks.write_partitioned_json(counts, out, ["provincename", "cityname"])
     back = sorted(tuple(r) for r in spark.read.json(out).select("ct", "provincename", "cityname").collect())
     assert back == [(1, None, None), (2, "广东省", "深圳市"), (3, "北京市", "北京市")]
-
-    url = f"jdbc:derby:memory:adlens{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    sinks.write_jdbc(counts, url, "REGION_COUNTS", props)
-    read = sinks.read_jdbc(spark, url, "REGION_COUNTS", props)
-    assert sorted(tuple(r) for r in read.collect()) == sorted(tuple(r) for r in counts.collect())
-
-
-def test_ingest_export_writes_all_sinks(spark, sf0001):
-    url = f"jdbc:derby:memory:adlens{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    counts = ingest.ingest_region_export(spark, sf0001, jdbc_url=url, jdbc_table="REGION_COUNTS", jdbc_properties=props)
+    # One file per partition folder.
+    files = [f for _, _, fs in os.walk(out) for f in fs if f.endswith(".json")]
+    assert len(files) == 3
+
+
+def test_ingest_export_writes_typed_log_and_json(spark, sf0001):
+    root = output_root(spark)
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    counts = ingest.ingest_region_export(spark, sf0001)
+    made = [d for d in os.listdir(root) if d.startswith("ingest-") and d not in before]
+    assert len(made) == 1
+    out = os.path.join(root, made[0])
     lines = spark.read.parquet(os.path.join(sf0001, "adlog_lines.parquet"))
     n_kept = lines.where(F.size(F.split("line", ",", -1)) >= N_LOG_FIELDS).count()
+    assert spark.read.parquet(os.path.join(out, "ad_events")).count() == n_kept
     assert counts.agg(F.sum("ct")).first()[0] == n_kept
-    stored = sinks.read_jdbc(spark, url, "REGION_COUNTS", props)
-    assert stored.agg(F.sum("CT")).first()[0] == n_kept
+    assert spark.read.json(os.path.join(out, "region_counts_json")).agg(F.sum("ct")).first()[0] == n_kept

@@ -59,13 +59,28 @@ def nest_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_text(profiles: DataFrame) -> DataFrame:
-    """Each profile as one text cell: ``(tag,weight)`` pairs joined by ','."""
+# Text layouts of a stored profile cell: bare pairs joined by ',', or the
+# same pairs as a list literal, ``List((a,1), (b,2))``.
+TEXT_STYLES = ("pairs", "list")
+
+
+def profile_text(profiles: DataFrame, style: str = "pairs") -> DataFrame:
+    """Each profile as one text cell of ``(tag,weight)`` pairs sorted by tag.
+
+    ``style`` "pairs" gives ``(a,1),(b,2)``; "list" gives ``List((a,1), (b,2))``.
+    Tags are not escaped.
+    """
+    if style not in TEXT_STYLES:
+        raise ValueError(f"style must be one of {TEXT_STYLES}")
     nested = nest_profiles(profiles)
     pairs = F.transform(
         "tags", lambda t: F.concat(F.lit("("), t["tag"], F.lit(","), t["weight"].cast("string"), F.lit(")"))
     )
-    return nested.select("user_key", F.array_join(pairs, ",").alias("tags_text"))
+    if style == "pairs":
+        text = F.array_join(pairs, ",")
+    else:
+        text = F.concat(F.lit("List("), F.array_join(pairs, ", "), F.lit(")"))
+    return nested.select("user_key", text.alias("tags_text"))
 
 
 def tag_event_counts(profiles: DataFrame) -> DataFrame:

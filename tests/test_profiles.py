@@ -118,6 +118,8 @@ def test_profile_text_and_nesting(spark):
     )
     text = {r["user_key"]: r["tags_text"] for r in PR.profile_text(prof).collect()}
     assert text == {"u": "(a,1),(b,2)", "v": "((x,y),3)"}
+    listed = {r["user_key"]: r["tags_text"] for r in PR.profile_text(prof, style="list").collect()}
+    assert listed == {"u": "List((a,1), (b,2))", "v": "List(((x,y),3))"}
 
 
 def test_top_tags_segment_and_counts(spark):

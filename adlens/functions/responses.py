@@ -73,10 +73,8 @@ def unwrap_jsonp(body: Column) -> Column:
 
 
 def geo_status_ok(v: Column) -> Column:
-    """Success of a business-area lookup: status is the number 0 or the string '0'."""
-    st = vget(v, "$.status")
-    string_zero = F.coalesce(is_json_string(st) & (vget(st, "$", "string") == F.lit("0")), F.lit(False))
-    return number_equals(st, 0) | string_zero
+    """Success of a business-area lookup: status is the number 0."""
+    return number_equals(vget(v, "$.status"), 0)
 
 
 def business_areas(body: Column) -> Column:

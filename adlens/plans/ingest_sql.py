@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for raw-log and app-dictionary jobs."""
 
+from adlens.plans.identity_sql import NOT_BLANK
+from adlens.schema import AD_EVENT_FIELDS, NUMERIC_FIELDS
+
 # Catalog lines -> (appname, app_key): tab fields 1 and 4 (0-based), trailing
 # empty fields dropped, characters up to U+0020 trimmed from both ends.
 CATALOG_PAIRS_SQL = r"""
@@ -58,3 +61,40 @@ SELECT count(*)::BIGINT AS ct, f[25] AS provincename, f[26] AS cityname
 FROM (SELECT string_split(line, ',') AS f FROM adlog_lines) WHERE len(f) >= 85
 GROUP BY 2, 3
 """
+
+
+# ---- Audits, generated from the column layout ----------------------------
+
+_INT_OK = "(regexp_matches({v}, '^[+-]?[0-9]+$') AND TRY_CAST({v} AS BIGINT) BETWEEN -2147483648 AND 2147483647)"
+_DOUBLE_OK = (
+    r"(regexp_matches(trim({v}), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')"
+    " AND isfinite(TRY_CAST(trim({v}) AS DOUBLE)))"
+)
+
+
+def _parse_audit_row(pos: int, name: str, kind: str) -> str:
+    v = f"f[{pos + 1}]"
+    ok = (_INT_OK if kind == "int" else _DOUBLE_OK).format(v=v)
+    return (
+        f"SELECT '{name}' AS column_name, count_if({v} = '')::BIGINT AS empty, "
+        f"count_if({v} <> '' AND NOT COALESCE({ok}, false))::BIGINT AS invalid FROM kept"
+    )
+
+
+LOG_PARSE_AUDIT_SQL = (
+    "WITH kept AS (SELECT string_split(line, ',') AS f FROM adlog_lines WHERE len(string_split(line, ',')) >= 85)\n"
+    + "\nUNION ALL\n".join(_parse_audit_row(pos, name, kind) for pos, name, kind in NUMERIC_FIELDS)
+)
+
+
+def _quality_row(name: str, kind: str) -> str:
+    c = f'"{name}"'
+    blanks = f"count_if({c} IS NOT NULL AND NOT regexp_matches({c}, '{NOT_BLANK}'))" if kind == "string" else "0"
+    zeros = f"count_if({c} = 0)" if kind != "string" else "0"
+    return (
+        f"SELECT '{name}' AS column_name, count_if({c} IS NULL)::BIGINT AS nulls, "
+        f"({blanks})::BIGINT AS blanks, ({zeros})::BIGINT AS zeros FROM ad_events"
+    )
+
+
+EVENT_QUALITY_AUDIT_SQL = "\nUNION ALL\n".join(_quality_row(name, kind) for name, kind in AD_EVENT_FIELDS)

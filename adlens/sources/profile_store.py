@@ -13,6 +13,7 @@ folder that this store appends to.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +57,15 @@ class ProfileStore:
     def append(self, profiles: DataFrame, version: int, family: str = DEFAULT_FAMILY) -> None:
         """Writes nested profiles ``(user_key, tags)`` as one new version.
 
-        Each version goes to its own ``commit=<version>`` folder, replaced as a
-        whole when the same version is written again. A retried write of a
-        version therefore leaves one copy, never two.
+        Each write goes to a new folder ``commit=<version>/attempt=<id>``;
+        nothing is overwritten or deleted. A retried write of a version holds
+        the same profiles as the first attempt, and readers take the newest
+        version per user and family, so the copies cannot change a result.
         """
         out = profiles.select(
             "user_key", F.lit(family).alias("family"), "tags", F.lit(version).cast("bigint").alias("version")
         )
-        out.write.mode("overwrite").parquet(f"{self.write_path}/commit={version}")
+        out.write.parquet(f"{self.write_path}/commit={version}/attempt={uuid.uuid4().hex}")
         self._written = True
 
     def written_rows(self) -> DataFrame:

@@ -1,13 +1,17 @@
 """An idempotent change log for streaming aggregates, and its current view.
 
 ``foreachBatch`` hands each micro-batch's updated aggregate rows to
-``write_batch``, which replaces the folder ``batch_id=<n>`` of that batch.
-``current_view`` reads all batches and keeps, per key, the row of the
-highest batch id: the running aggregate as of the last committed batch.
+``write_batch``, which writes them to a new folder
+``batch_id=<n>/attempt=<id>``; nothing is ever overwritten or deleted.
+A batch replayed after a restart runs from the same offsets and state, so
+its second attempt holds the same rows as the first. ``current_view`` reads
+all batches and keeps, per key, the row of the highest batch id: the
+running aggregate as of the last committed batch, whatever the attempts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -29,7 +33,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 def current_view(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Latest row per key over all written batches (``batch_id`` dropped)."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 

@@ -153,9 +153,11 @@ def test_store_upsert_and_family_scan(spark, scratch_dir):
     assert {k: (None if v is None else [tuple(t) for t in v]) for k, v in latest.items()} == {
         "A": [("x", 5)], "B": [("y", 1)], "C": None,
     }
-    # Writing the same version again replaces it rather than adding a copy.
-    store.append(spark.createDataFrame([("A", [("x", 6)])], schema), 2, "fff")
-    assert store.written_rows().where("version = 2").count() == 1
+    # A retried write of a version adds an identical copy, which readers do not see twice.
+    store.append(spark.createDataFrame([("A", [("x", 5)])], schema), 2, "fff")
+    assert store.written_rows().where("version = 2").count() == 2
+    assert store.latest("fff").where("user_key = 'A'").count() == 1
+    assert [tuple(t) for t in store.latest("fff").where("user_key = 'A'").first()["tags"]] == [("x", 5)]
     compacted = sorted((r["user_key"], r["family"], r["version"]) for r in store.compacted().collect())
     assert compacted == [("A", "fff", 2), ("B", "fff", 1), ("C", "f", 3)]
     assert store.max_version() == 3

@@ -71,18 +71,17 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
         merged = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        # Jump: follow the label one step further.
+        # Jump: follow the label one step further. The round's starting label
+        # rides along as ``old``, so the convergence test needs no extra join.
         jumped = merged.join(
             merged.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        ).select("node", "old", F.least("label", F.coalesce("label2", "label")).alias("label"))
         if checkpoint:
             jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select(F.col("node").alias("id_value"), F.col("label").alias("component"))

@@ -58,6 +58,32 @@ def funnel_daily_by_region(events: DataFrame) -> DataFrame:
     return funnel_by_keys(events, [F.to_date(request_time()).alias("day"), "provincename"])
 
 
+def _ratio(num: str, den: str, scale: float = 1.0) -> F.Column:
+    """``num / den * scale`` as a double, null when the denominator is 0."""
+    return F.when(F.col(den) != 0, F.col(num).cast("double") * F.lit(scale) / F.col(den))
+
+
+def funnel_rates(report: DataFrame) -> DataFrame:
+    """Adds rate columns to a funnel report; no extra scan or shuffle.
+
+    win_rate = wins / bids; click_rate = clicks / impressions; cost_per_click =
+    ad_cost / clicks; spend_per_mille = ad_spend * 1000 / impressions. A rate
+    whose denominator is 0 is null.
+    """
+    return report.select(
+        "*",
+        _ratio("wins", "bids").alias("win_rate"),
+        _ratio("clicks", "impressions").alias("click_rate"),
+        _ratio("ad_cost", "clicks").alias("cost_per_click"),
+        _ratio("ad_spend", "impressions", 1000.0).alias("spend_per_mille"),
+    )
+
+
+def funnel_rates_by_region(events: DataFrame) -> DataFrame:
+    """The province/city funnel with its win, click and cost rates."""
+    return funnel_rates(funnel_by_region(events))
+
+
 def funnel_region_preview(events: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` region rows in key order (a top-n, not a full sort)."""
     return funnel_by_region(events).orderBy("provincename", "cityname").limit(n)

@@ -111,3 +111,12 @@ SELECT COALESCE(NULLIF(e.appname, ''), d.dict_name, 'others') AS appname, {FUNNE
 FROM ad_events e LEFT JOIN dict d ON e.appid = d.app_key
 GROUP BY 1
 """
+
+FUNNEL_RATES_BY_REGION_SQL = f"""
+SELECT *,
+       CASE WHEN bids <> 0 THEN wins::DOUBLE / bids END AS win_rate,
+       CASE WHEN impressions <> 0 THEN clicks::DOUBLE / impressions END AS click_rate,
+       CASE WHEN clicks <> 0 THEN ad_cost / clicks END AS cost_per_click,
+       CASE WHEN impressions <> 0 THEN ad_spend * 1000 / impressions END AS spend_per_mille
+FROM ({FUNNEL_BY_REGION_SQL})
+"""

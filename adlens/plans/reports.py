@@ -52,6 +52,11 @@ def funnel_daily_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.funnel_daily_by_region(_events(spark, data_dir))
 
 
+def funnel_rates_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province/city funnel with win rate, click rate, cost per click and spend per mille."""
+    return OP.funnel_rates_by_region(_events(spark, data_dir))
+
+
 def funnel_region_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five province/city funnel rows in key order."""
     return OP.funnel_region_preview(_events(spark, data_dir))

@@ -32,9 +32,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("null",)
-        return ("f", round(v, 6) + 0.0)
+        return ("f", v + 0.0)
     if isinstance(v, decimal.Decimal):
-        return ("f", round(float(v), 6) + 0.0)
+        return ("f", float(v))
     if isinstance(v, int):
         return ("i", v)
     if isinstance(v, (dt.datetime, dt.date)):
@@ -48,8 +48,27 @@ def _norm(v):
     return ("v", v)
 
 
+def _sort_key(v):
+    """Orders rows by their values, with floats coarsened so that last-digit
+    differences between engines cannot reorder rows."""
+    if isinstance(v, tuple) and v and v[0] == "f":
+        return ("f", round(v[1], 3))
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_sort_key(r)))
+
+
+def same(a, b) -> bool:
+    """Equal normalized values; floats agree to a relative 1e-9."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if a and b and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, data_dir: str, sql: str):
@@ -59,4 +78,4 @@ def assert_same(df, data_dir: str, sql: str):
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert same(g, w), (g, w)

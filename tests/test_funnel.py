@@ -178,3 +178,14 @@ def test_adhoc_sql_registers_no_view(spark, sf0001):
     assert df.columns == ["adplatformproviderid"]
     assert df.count() == spark.read.parquet(os.path.join(sf0001, "ad_events.parquet")).count()
     assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_rates_on_hand_worked_events(spark):
+    ev = rows.events(spark, rows.HAND_EVENTS)
+    got = {(r["provincename"], r["cityname"]): r for r in OP.funnel_rates_by_region(ev).collect()}
+    beijing = got[("北京市", "北京市")]
+    assert beijing["win_rate"] == 1.0 and beijing["click_rate"] == 0.0
+    assert beijing["cost_per_click"] is None and beijing["spend_per_mille"] == 3000.0
+    shenzhen = got[("广东省", "深圳市")]
+    assert shenzhen["win_rate"] == 0.0 and shenzhen["click_rate"] is None
+    assert shenzhen["cost_per_click"] == 0.25

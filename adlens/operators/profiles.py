@@ -10,6 +10,8 @@ measured size is under the broadcast threshold and sort-merges otherwise).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,27 @@ def profile_drift(new_profiles: DataFrame, old_profiles: DataFrame) -> DataFrame
     )
 
 
+DEFAULT_DECAY = Decimal("0.9")
+
+
+def merge_with_decay(new_profiles: DataFrame, old_profiles: DataFrame, decay: Decimal = DEFAULT_DECAY) -> DataFrame:
+    """Long-form profiles where each old weight fades and new counts add on.
+
+    weight = floor(decay * old_weight) + new_weight per (user_key, tag), with
+    absent sides counting 0; tags whose weight reaches 0 are dropped. The
+    decay is exact decimal arithmetic, so the result does not depend on
+    floating-point rounding. A full outer join on (user_key, tag) pairs the
+    two sides; both are unique on that key, so no key can be hot.
+    """
+    factor = F.lit(Decimal(decay)).cast("decimal(10,4)")
+    old = old_profiles.select("user_key", "tag", F.col("weight").alias("old_weight"))
+    new = new_profiles.select("user_key", "tag", F.col("weight").alias("new_weight"))
+    faded = F.floor(F.col("old_weight").cast("decimal(20,0)") * factor)
+    weight = F.coalesce(faded, F.lit(0)) + F.coalesce(F.col("new_weight"), F.lit(0))
+    merged = old.join(new, ["user_key", "tag"], "full_outer")
+    return merged.select("user_key", "tag", weight.cast("bigint").alias("weight")).where(F.col("weight") > 0)
+
+
 def audience_lookalike(profiles: DataFrame, seed_users: DataFrame) -> DataFrame:
     """Cosine similarity of every device's tag vector to the seed audience.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,3 +149,24 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags whose weight changed, appeared or vanished against the store."""
     old = PS.latest_weights(read_table(spark, data_dir, "profile_store"), PS.DEFAULT_FAMILY)
     return PR.profile_drift(_profiles(spark, data_dir), old)
+
+
+def profile_merge_decay(
+    spark: SparkSession, data_dir: str, decay: Decimal = PR.DEFAULT_DECAY, version: int | None = None
+) -> DataFrame:
+    """Merges today's profiles into the newest stored ones with decay, as a new version.
+
+    Each device's newest fff weights are multiplied by ``decay`` and floored,
+    today's event counts are added, and tags that reach 0 are dropped. The
+    merged profiles are appended to the store as family fff, version V (one
+    above the highest stored by default), and read back in long form.
+    """
+    store = _store(spark, data_dir, "profile_store")
+    v = version if version is not None else store.max_version() + 1
+    old = PS.latest_weights(read_table(spark, data_dir, "profile_store"), PS.DEFAULT_FAMILY)
+    merged = PR.merge_with_decay(_profiles(spark, data_dir), old, decay)
+    store.append(PR.nest_profiles(merged), v, PS.DEFAULT_FAMILY)
+    written = store.written_rows().where((F.col("family") == PS.DEFAULT_FAMILY) & (F.col("version") == v))
+    return written.select("user_key", F.explode("tags").alias("t")).select(
+        "user_key", F.col("t.tag").alias("tag"), F.col("t.weight").alias("weight")
+    )

@@ -95,3 +95,18 @@ SELECT COALESCE(o.user_key, n.user_key) AS user_key, COALESCE(o.tag, n.tag) AS t
 FROM old o FULL OUTER JOIN profiles n ON o.user_key = n.user_key AND o.tag = n.tag
 WHERE o.weight IS DISTINCT FROM n.weight
 """
+
+PROFILE_MERGE_DECAY_SQL = f"""{_EVENT_TAGS_CTE},
+newest AS (
+  SELECT user_key, arg_max_null(tags, version) AS tags FROM profile_store WHERE family = 'fff' GROUP BY user_key
+),
+old AS (
+  SELECT user_key, t.tag AS tag, max(t.weight)::BIGINT AS weight
+  FROM (SELECT user_key, unnest(tags) AS t FROM newest) GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT COALESCE(o.user_key, n.user_key) AS user_key, COALESCE(o.tag, n.tag) AS tag,
+         (COALESCE(floor(o.weight * 0.9::DECIMAL(10, 4)), 0) + COALESCE(n.weight, 0))::BIGINT AS weight
+  FROM old o FULL OUTER JOIN profiles n ON o.user_key = n.user_key AND o.tag = n.tag
+) WHERE weight > 0
+"""

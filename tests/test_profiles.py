@@ -144,6 +144,17 @@ def test_profile_drift(spark):
     assert got == [("u", "b", 2, 5), ("v", "c", 3, None), ("w", "c", None, 3)]
 
 
+def test_merge_with_decay(spark):
+    schema = "user_key string, tag string, weight bigint"
+    old = spark.createDataFrame([("u", "a", 10), ("u", "b", 1), ("v", "c", 3), ("u", "d", 7)], schema)
+    new = spark.createDataFrame([("u", "a", 2), ("u", "b", 1), ("w", "c", 4)], schema)
+    got = sorted(tuple(r) for r in PR.merge_with_decay(new, old).collect())
+    # floor(0.9 * 10) + 2, floor(0.9) + 1, floor(6.3), floor(2.7), 0 + 4; nothing reaches 0 here.
+    assert got == [("u", "a", 11), ("u", "b", 1), ("u", "d", 6), ("v", "c", 2), ("w", "c", 4)]
+    gone = PR.merge_with_decay(new.limit(0), spark.createDataFrame([("u", "a", 1)], schema), 0.5)
+    assert gone.count() == 0
+
+
 def test_lookalike_matches_brute_force_cosine(spark):
     data = [
         ("s1", "a", 3), ("s1", "b", 1), ("s2", "a", 1), ("s2", "c", 2),

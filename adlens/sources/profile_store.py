@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from adlens.schema import PROFILE_STORE_SCHEMA
 
 DEFAULT_FAMILY = "fff"
+# Compacted snapshots live in this folder under the store's write path. Spark
+# skips folders starting with '_' when it lists a table, so readers of the
+# store never see them twice.
+COMPACTED_DIR = "_compacted"
 
 
 class ProfileStore:
@@ -68,6 +72,40 @@ class ProfileStore:
         out.write.parquet(f"{self.write_path}/commit={version}/attempt={uuid.uuid4().hex}")
         self._written = True
 
+    def versions_between(self, after: int, before: int) -> DataFrame:
+        """Rows written through this store with ``after < version < before``.
+
+        The bounds filter the ``commit=<version>`` folders, so Spark lists and
+        reads only the folders of those versions.
+        """
+        rows = self._written_rows()
+        if rows is None:
+            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
+        in_range = (F.col("commit") > after) & (F.col("commit") < before)
+        return rows.where(in_range).select(*PROFILE_STORE_SCHEMA.fieldNames())
+
+    def snapshot_path(self, upto: int) -> str:
+        return f"{self.write_path}/{COMPACTED_DIR}/upto={upto}"
+
+    def write_snapshot(self, rows: DataFrame, upto: int) -> None:
+        """Saves the newest row per (user, family) of ``rows`` as the snapshot up to ``upto``.
+
+        Like versions, each attempt gets its own folder; retries hold the same rows.
+        """
+        compact(rows).select(*PROFILE_STORE_SCHEMA.fieldNames()).write.parquet(
+            f"{self.snapshot_path(upto)}/attempt={uuid.uuid4().hex}"
+        )
+
+    def snapshot(self, upto: int) -> DataFrame | None:
+        """The snapshot written up to version ``upto``, or None when there is none."""
+        try:
+            rows = self.spark.read.schema(PROFILE_STORE_SCHEMA).parquet(self.snapshot_path(upto))
+        except Exception as exc:  # no snapshot was written up to that version
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
+
     def written_rows(self) -> DataFrame:
         """Rows written through this store (base snapshots excluded)."""
         rows = self._written_rows()

@@ -130,24 +130,39 @@ def stream_poi_report(
     return current_view(spark, paths.output, ["kind", "name"]).select("kind", "name", "n")
 
 
-def _profile_batch_writer(store: ProfileStore, base_version: int):
+# The profile writer saves a compacted snapshot every this many batches.
+SNAPSHOT_EVERY = 16
+
+
+def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every: int = SNAPSHOT_EVERY):
     """Writes the full current profile of every user a micro-batch changed.
 
     The batch carries the new absolute weights of changed (user, tag) pairs.
     Their other tags come from the newest profile this stream wrote before,
     and the merged profile is stored as version ``base_version + batch_id +
-    1``. A replayed batch computes the same version from the same earlier
-    versions and replaces its own folder.
+    1``. Earlier profiles are read from the last compacted snapshot plus the
+    fewer than ``snapshot_every`` versions written after it, so a batch's
+    read does not grow with the length of the stream. A replayed batch
+    computes the same version from the same inputs and writes the same rows.
     """
 
     def _write(changed: DataFrame, batch_id: int) -> None:
         version = base_version + batch_id + 1
-        earlier = store.written_rows().where(F.col("version") < version)
+        step = batch_id + 1
+        last_snapshot = base_version + ((step - 1) // snapshot_every) * snapshot_every
+        snapshot = store.snapshot(last_snapshot) if last_snapshot > base_version else None
+        if snapshot is None:
+            # No snapshot (first batches, or a changed interval): read all of this stream's versions.
+            earlier = store.versions_between(base_version, version)
+        else:
+            earlier = snapshot.unionByName(store.versions_between(last_snapshot, version))
         users = changed.select("user_key").distinct()
         previous = latest_weights(earlier.join(users, "user_key", "left_semi"), DEFAULT_FAMILY)
         kept = previous.join(changed.select("user_key", "tag"), ["user_key", "tag"], "left_anti")
         merged = kept.unionByName(changed.select("user_key", "tag", "weight"))
         store.append(nest_profiles(merged), version, DEFAULT_FAMILY)
+        if step % snapshot_every == 0:
+            store.write_snapshot(earlier.unionByName(store.versions_between(version - 1, version + 1)), version)
 
     return _write
 
@@ -160,6 +175,7 @@ def stream_profile_upsert(
     paths: StreamPaths,
     base_version: int,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keeps device profiles in the store current as event files arrive.
 
@@ -170,7 +186,8 @@ def stream_profile_upsert(
     """
     events = parquet_stream(spark, source, max_files_per_trigger)
     counts = event_tags(events, stop_words).groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_profile_batch_writer(store, base_version))
+    batch_writer = _profile_batch_writer(store, base_version, snapshot_every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer)
     run_until_caught_up(writer, paths.checkpoint)
     written = store.written_rows().where(F.col("version") > base_version)
     return latest_weights(written, DEFAULT_FAMILY).select("user_key", "tag", "weight")

@@ -112,3 +112,20 @@ def test_profile_upsert_matches_batch_profiles(spark, sf001, scratch_dir):
     again = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=100)
     assert _rows(again, 2) == _rows(want, 2)
     assert sorted(r["version"] for r in store.written_rows().select("version").distinct().collect()) == versions
+
+
+def test_profile_upsert_with_snapshots(spark, sf001, scratch_dir):
+    """Snapshots every two batches bound each batch's read and change nothing in the result."""
+    src = os.path.join(scratch_dir, "events")
+    paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
+    stop = spark.read.parquet(os.path.join(sf001, "stop_words.parquet"))
+    store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
+    for i, part in enumerate(_parts(sf001, "ad_events", 5)):
+        _drop(part, src, i)
+    got = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=7, max_files_per_trigger=1,
+                                   snapshot_every=2)
+    want = PR.user_profiles(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")), stop)
+    assert _rows(got, 2) == _rows(want, 2)
+    assert store.snapshot(9) is not None and store.snapshot(11) is not None and store.snapshot(8) is None
+    # Store readers do not see the snapshot folders.
+    assert store.written_rows().count() == store.versions_between(7, 100).count()

@@ -39,7 +39,7 @@ keyword_tokens AS (
     AND token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
 )"""
 
-_EVENT_TAGS_CTE = f"""
+EVENT_TAGS_CTE = f"""
 WITH {_EVENTS_SQL},
 {_KEYWORD_TOKENS_SQL},
 fixed_tags AS (
@@ -54,35 +54,35 @@ profiles AS (
   SELECT user_key, tag, count(*)::BIGINT AS weight FROM event_tags GROUP BY user_key, tag
 )"""
 
-EVENT_TAGS_SQL = f"{_EVENT_TAGS_CTE}\nSELECT sessionid, user_key, tag FROM event_tags"
+EVENT_TAGS_SQL = f"{EVENT_TAGS_CTE}\nSELECT sessionid, user_key, tag FROM event_tags"
 
 KEYWORD_TAGS_SQL = f"WITH {_EVENTS_SQL},\n{_KEYWORD_TOKENS_SQL}\nSELECT sessionid, tag FROM keyword_tokens"
 
-USER_PROFILES_SQL = f"{_EVENT_TAGS_CTE}\nSELECT user_key, tag, weight FROM profiles"
+USER_PROFILES_SQL = f"{EVENT_TAGS_CTE}\nSELECT user_key, tag, weight FROM profiles"
 
 PROFILE_BUILD_STORE_SQL = USER_PROFILES_SQL
 
-TAG_EVENT_COUNTS_SQL = f"""{_EVENT_TAGS_CTE}
+TAG_EVENT_COUNTS_SQL = f"""{EVENT_TAGS_CTE}
 SELECT tag, count(*)::BIGINT AS events, count(DISTINCT user_key)::BIGINT AS users FROM event_tags GROUP BY tag
 """
 
-USER_TOP_TAGS_SQL = f"""{_EVENT_TAGS_CTE}
+USER_TOP_TAGS_SQL = f"""{EVENT_TAGS_CTE}
 SELECT user_key, rank::INTEGER AS rank, tag, weight FROM (
   SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY weight DESC, tag) AS rank FROM profiles
 ) WHERE rank <= 3
 """
 
-AUDIENCE_SEGMENT_SQL = f"""{_EVENT_TAGS_CTE}
+AUDIENCE_SEGMENT_SQL = f"""{EVENT_TAGS_CTE}
 SELECT user_key, min(weight)::BIGINT AS min_weight FROM profiles
 WHERE tag IN ('D00010002', 'D00020001') GROUP BY user_key HAVING count(*) = 2
 """
 
-PROFILE_TEXT_EXPORT_SQL = f"""{_EVENT_TAGS_CTE}
+PROFILE_TEXT_EXPORT_SQL = f"""{EVENT_TAGS_CTE}
 SELECT user_key, string_agg('(' || tag || ',' || CAST(weight AS VARCHAR) || ')', ',' ORDER BY tag) AS tags_text
 FROM profiles GROUP BY user_key
 """
 
-PROFILE_DRIFT_SQL = f"""{_EVENT_TAGS_CTE},
+PROFILE_DRIFT_SQL = f"""{EVENT_TAGS_CTE},
 newest AS (
   SELECT user_key, arg_max_null(tags, version) AS tags FROM profile_store WHERE family = 'fff' GROUP BY user_key
 ),
@@ -96,7 +96,7 @@ FROM old o FULL OUTER JOIN profiles n ON o.user_key = n.user_key AND o.tag = n.t
 WHERE o.weight IS DISTINCT FROM n.weight
 """
 
-PROFILE_MERGE_DECAY_SQL = f"""{_EVENT_TAGS_CTE},
+PROFILE_MERGE_DECAY_SQL = f"""{EVENT_TAGS_CTE},
 newest AS (
   SELECT user_key, arg_max_null(tags, version) AS tags FROM profile_store WHERE family = 'fff' GROUP BY user_key
 ),

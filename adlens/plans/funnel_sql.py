@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the funnel reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the funnel reports return.
 
 The tests run these over the same tables, registered as views under their
 table names, and compare them with the DataFrame jobs.

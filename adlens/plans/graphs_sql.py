@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the identity graph and per-group profiles.
+"""Expected-result SQL (DuckDB dialect) for the identity graph and per-group profiles.
 
 The SQL states the result by brute force: a recursive walk over the id-to-id
 edges reaches, from every id, every id of its group, and the group label is

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the device-identity reports.
+"""Expected-result SQL (DuckDB dialect) for the device-identity reports.
 
 ``NOT_BLANK`` matches a character that is not Unicode white space, written
 for RE2: ``\\s`` and ``\\x0B`` are the ASCII controls, ``\\p{Z}`` the space,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for raw-log and app-dictionary jobs."""
+"""Expected-result SQL (DuckDB dialect) for raw-log and app-dictionary jobs."""
 
 from adlens.plans.identity_sql import NOT_BLANK
 from adlens.schema import AD_EVENT_FIELDS, NUMERIC_FIELDS

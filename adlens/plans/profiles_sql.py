@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the tag and profile jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the tag and profile jobs return.
 
 The tag rules are spelled out once, as SQL over one event row, and every
 profile report is written on top of them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the POI and geocoding-response jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the POI and geocoding-response jobs return.
 
 JSON values are read with DuckDB's JSON functions, which keep each value's
 JSON type, so a string and an array with the same text stay apart. Paths are

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 Once every row has arrived, each stream must hold exactly what a batch
 query over the whole table returns, however the rows were split into

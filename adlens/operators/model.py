@@ -13,7 +13,6 @@ fitted on the others and scores the held-out ones.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -76,16 +75,15 @@ def click_propensity_model(events: DataFrame, reg_param: float = 0.01, max_iter:
     data = impression_features(events)
     train = data.where(~is_holdout())
     holdout = data.where(is_holdout())
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASH_FEATURES,
-                          categoricalCols=CATEGORICAL),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                               elasticNetParam=0.0, maxIter=max_iter, standardization=True),
-        ]
+    hasher = FeatureHasher(
+        inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASH_FEATURES, categoricalCols=CATEGORICAL
     )
-    model = pipeline.fit(train)
-    scored = model.transform(holdout)
+    regression = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter,
+        standardization=True,
+    )
+    model = regression.fit(hasher.transform(train))
+    scored = model.transform(hasher.transform(holdout))
     return scored.select("sessionid", vector_to_array("probability")[1].alias("p_click"))
 
 

@@ -70,6 +70,9 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
     """Per device: events, first and last request time, distinct apps and provinces.
 
     Blank app ids and provinces are not counted; unreadable times are ignored.
+    Events are first combined per (device, app, province), so the distinct
+    counts, which Spark plans by expanding each input row once per distinct
+    column, run over that much smaller table instead of over raw events.
     """
     keyed = with_user_key(events).select(
         "user_key",
@@ -77,10 +80,13 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
         F.when(not_blank("appid"), F.col("appid")).alias("app"),
         F.when(not_blank("provincename"), F.col("provincename")).alias("province"),
     )
-    return keyed.groupBy("user_key").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
+    per_place = keyed.groupBy("user_key", "app", "province").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return per_place.groupBy("user_key").agg(
+        F.sum("n").cast("bigint").alias("events"),
+        F.min("first_ts").alias("first_seen"),
+        F.max("last_ts").alias("last_seen"),
         F.count_distinct("app").alias("apps"),
         F.count_distinct("province").alias("provinces"),
     )

@@ -70,3 +70,15 @@ def test_profile_scan_pushes_id_filter(spark, sf0001):
 def test_suite_scans_events_once(spark, sf0001):
     plan = _formatted(reports.funnel_report_suite(spark, sf0001))
     assert len(re.findall(r"Scan parquet", plan)) == 2  # the tree line and its detail section
+
+
+PRE_AGGREGATED = [
+    "funnel_by_region", "user_profiles", "user_id_type_mix", "hourly_active_devices", "tag_event_counts",
+    "user_activity_summary", "poi_report", "geo_lookup_backlog", "duplicate_line_report", "funnel_by_app",
+]
+
+
+@pytest.mark.parametrize("name", PRE_AGGREGATED)
+def test_aggregates_combine_before_the_shuffle(spark, sf0001, name):
+    plan = _plan(JOBS[name](spark, sf0001))
+    assert re.search(r"partial_(count|sum|min|max)", plan), plan

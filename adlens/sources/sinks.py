@@ -16,11 +16,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 def write_partitioned_json(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
     """JSON lines in one folder per value of the partition columns.
 
-    Rows are first hash-partitioned on those columns so that each folder gets
-    one file instead of one per input partition. An empty string value is
-    stored as Hive's default partition and reads back as null.
+    Rows are first grouped on those columns (a ``rebalance`` hint), so each
+    folder gets one file instead of one per input partition. Adaptive
+    execution still splits a value holding a large share of the rows across
+    several tasks and files, so one hot value does not land in a single
+    writer. An empty string value is stored as Hive's default partition and
+    reads back as null.
     """
-    df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).json(path)
+    df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).json(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "errorifexists") -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import ensure_checkpoint_dir, new_output_dir
+from adlens.operators import geo as GEO
 from adlens.operators import identity as ID
 from adlens.operators import profiles as PR
 from adlens.sources import profile_store as PS
@@ -170,3 +171,18 @@ def profile_merge_decay(
     return written.select("user_key", F.explode("tags").alias("t")).select(
         "user_key", F.col("t.tag").alias("tag"), F.col("t.weight").alias("weight")
     )
+
+
+def business_area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device profiles that also carry business-area tags.
+
+    The event tags of ``user_profiles`` plus one ``BA<area>`` tag per business
+    area found from the device's event coordinates and the stored lookups;
+    its weight is the number of the device's events located there. The BA
+    prefix is used by no other tag, so the union cannot merge two tags.
+    """
+    events = read_table(spark, data_dir, "ad_events")
+    areas = GEO.business_area_tagging(events, read_table(spark, data_dir, "geo_responses"))
+    return _profiles(spark, data_dir).unionByName(
+        areas.select("user_key", "tag", F.col("events").alias("weight"))
+    )

@@ -5,6 +5,7 @@ profile report is written on top of them.
 """
 
 from adlens.plans.identity_sql import NOT_BLANK, USER_KEY_SQL
+from adlens.plans.responses_sql import EVENT_AREAS_CTE
 
 # The fixed tags of one event row (null where a rule gives no tag).
 _FIXED_TAGS_SQL = f"""[
@@ -110,3 +111,10 @@ SELECT * FROM (
   FROM old o FULL OUTER JOIN profiles n ON o.user_key = n.user_key AND o.tag = n.tag
 ) WHERE weight > 0
 """
+
+BUSINESS_AREA_PROFILES_SQL = f"""{EVENT_TAGS_CTE},
+{EVENT_AREAS_CTE}
+SELECT user_key, tag, weight FROM profiles
+UNION ALL
+SELECT user_key, 'BA' || area AS tag, count(*)::BIGINT AS weight FROM event_areas GROUP BY user_key, area
+"""

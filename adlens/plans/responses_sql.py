@@ -163,7 +163,7 @@ SELECT sessionid, lng, lat FROM (
 ) WHERE lng IS NOT NULL AND lat IS NOT NULL
 """
 
-_EVENT_AREAS_CTE = f"""{_LATEST_CTE},
+EVENT_AREAS_CTE = f"""{_LATEST_CTE},
 located AS (
   SELECT row_number() OVER () AS row_id, user_key, lng, lat FROM (
     SELECT {USER_KEY_SQL} AS user_key, {_POSITIVE_LNG} AS lng, {_POSITIVE_LAT} AS lat FROM ad_events
@@ -176,11 +176,11 @@ event_areas AS (
   ) WHERE area <> ''
 )"""
 
-BUSINESS_AREA_TAGGING_SQL = f"""WITH {_EVENT_AREAS_CTE}
+BUSINESS_AREA_TAGGING_SQL = f"""WITH {EVENT_AREAS_CTE}
 SELECT user_key, area, 'BA' || area AS tag, count(*)::BIGINT AS events FROM event_areas GROUP BY user_key, area
 """
 
-BUSINESS_AREA_EVENT_COUNTS_SQL = f"""WITH {_EVENT_AREAS_CTE}
+BUSINESS_AREA_EVENT_COUNTS_SQL = f"""WITH {EVENT_AREAS_CTE}
 SELECT area, count(*)::BIGINT AS events, count(DISTINCT user_key)::BIGINT AS users FROM event_areas GROUP BY area
 """
 

@@ -39,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="Parquet output path (must not exist)")
     parser.add_argument("--checkpoint-dir", help="shared checkpoint folder, if the session has none")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE",
+        help="extra Spark setting, may repeat; wins over the cluster defaults",
+    )
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -51,9 +55,16 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data or not args.out:
         parser.error("--data and --out are required")
 
+    extra = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf needs KEY=VALUE, got {item!r}")
+        extra[key] = value
+
     from adlens.session import cluster_session
 
-    spark = cluster_session(f"adlens-{args.job}", checkpoint_dir=args.checkpoint_dir)
+    spark = cluster_session(f"adlens-{args.job}", checkpoint_dir=args.checkpoint_dir, **extra)
     known[args.job](spark, args.data).write.parquet(args.out)
     return 0
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+import tempfile
+
 import pytest
 
 from adlens.__main__ import jobs, main
@@ -28,3 +33,21 @@ def test_unknown_job_is_refused():
 def test_cluster_conf_keeps_adaptive_execution_on():
     assert CLUSTER_CONF["spark.sql.adaptive.enabled"] == "true"
     assert CLUSTER_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_run_writes_the_result(sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="adlens-cli-"), "out")
+    cmd = [
+        sys.executable, "-m", "adlens", "funnel_by_region", "--data", sf0001, "--out", out,
+        "--conf", "spark.ui.enabled=false", "--conf", "spark.sql.shuffle.partitions=4", "--conf", "spark.master=local[2]",
+    ]
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run(cmd, check=True, timeout=600, cwd=root, capture_output=True)
+    import pandas as pd
+
+    got = pd.read_parquet(out)
+    assert list(got.columns[:2]) == ["provincename", "cityname"]
+    assert len(got) > 0
+    # An existing output is never replaced.
+    again = subprocess.run(cmd, timeout=600, cwd=root, capture_output=True)
+    assert again.returncode != 0

@@ -82,3 +82,11 @@ PRE_AGGREGATED = [
 def test_aggregates_combine_before_the_shuffle(spark, sf0001, name):
     plan = _plan(JOBS[name](spark, sf0001))
     assert re.search(r"partial_(count|sum|min|max)", plan), plan
+
+
+@pytest.mark.parametrize("name", ["user_profiles", "keyword_tags", "funnel_by_app", "app_coverage_gaps"])
+def test_small_lookups_are_broadcast_by_size(spark, sf0001, name):
+    """The stop list and the app dictionary are far under the broadcast threshold,
+    so Spark's size check picks a broadcast join without any hint."""
+    plan = _plan(JOBS[name](spark, sf0001))
+    assert "BroadcastHashJoin" in plan, plan

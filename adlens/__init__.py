@@ -12,6 +12,8 @@ Layout:
     operators/  DataFrame -> DataFrame transformations (reports, profiles, graphs)
     plans/      end-to-end jobs that take (spark, data_dir) and read the tables
     streaming/  Structured Streaming versions of the incremental jobs
+    session.py  the session settings the jobs are designed for on a cluster
+    __main__.py command line: ``python -m adlens <job> --data DIR --out PATH``
 """
 
 __version__ = "0.1.0"

@@ -31,8 +31,8 @@ def stop_words(spark: SparkSession, words: list[str]) -> DataFrame:
 # The stop list of the hand-worked cases: one repeat, one trailing space, one ''.
 STOP_WORDS = ["电视剧", "电影", "综艺", "电视剧", "新闻 ", "", "ab", "体育", "动漫", "少儿"]
 
-# Five hand-worked events covering every funnel stage, the id priority,
-# the keyword rules and the slot-type edge cases.
+# Five hand-worked events, made up for the tests, covering every funnel stage,
+# the id priority, the keyword rules and the slot-type edge cases.
 HAND_EVENTS = [
     {"sessionid": "r1", "imei": "A", "provincename": "北京市", "cityname": "北京市",
      "requestmode": 1, "processnode": 3, "iseffective": 1, "isbilling": 1, "isbid": 1, "iswin": 1,

@@ -29,6 +29,7 @@ def _line(**values) -> str:
 
 
 def _lines_df(spark, lines):
+    """Made-up raw log lines for the tests, all in one hourly file."""
     return spark.createDataFrame(
         [("adlog/2026110310/a.log", i + 1, ln) for i, ln in enumerate(lines)],
         "src_file string, line_no bigint, line string",

@@ -12,6 +12,7 @@ from adlens.operators import poi as POI
 from adlens.sources.geo_responses import latest_per_coordinate
 from tests import rows
 
+# Made-up geocoding responses for the tests; one line below is deliberately broken JSON.
 POI_BODIES = [
     {"status": "1", "regeocode": {"pois": [
         {"id": "p1", "businessarea": "Harbor", "type": "food;cafe;cafe"},
@@ -104,6 +105,7 @@ def test_valid_coordinates(spark):
 
 
 def _geo_responses(spark):
+    # Made-up stored lookups: a coordinate fetched twice, an error status and an unreadable coordinate.
     t1, t2 = dt.datetime(2026, 11, 3, 10), dt.datetime(2026, 11, 4, 10)
     data = [
         ("116.400000", "39.9", t1, '{"status":0,"result":{"business":"Old"}}'),

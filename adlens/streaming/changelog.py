@@ -4,9 +4,16 @@
 ``write_batch``, which writes them to a new folder
 ``batch_id=<n>/attempt=<id>``; nothing is ever overwritten or deleted.
 A batch replayed after a restart runs from the same offsets and state, so
-its second attempt holds the same rows as the first. ``current_view`` reads
-all batches and keeps, per key, the row of the highest batch id: the
+its second attempt holds the same rows as the first.
+
+The view of the log keeps, per key, the row of the highest batch id: the
 running aggregate as of the last committed batch, whatever the attempts.
+Every ``snapshot_every`` batches the writer also saves that view as a
+snapshot under ``_compacted/upto=<n>``; Spark skips folders starting with
+'_' when it lists the log, so the snapshot is never read as a batch. A view
+is built from the newest snapshot plus the batches after it, so its cost
+does not grow with the number of batches. Without a snapshot (early batches,
+or a changed interval) it falls back to reading every batch.
 """
 
 from __future__ import annotations
@@ -18,24 +25,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+COMPACTED_DIR = "_compacted"
+SNAPSHOT_EVERY = 16
+
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def snapshot_path(path: str, upto: int) -> str:
+    return f"{path}/{COMPACTED_DIR}/upto={upto}"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # nothing was written there
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _newest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the values of the highest batch id (kept as ``batch_id``)."""
+    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
+    return rows.groupBy(*keys).agg(newest).select(
+        *keys, F.col("_v.batch_id").alias("batch_id"), *[F.col(f"_v.{c}").alias(c) for c in values]
+    )
+
+
+def _view_upto(
+    spark: SparkSession, path: str, keys: list[str], upto: int, snapshot_every: int, newest_snapshot: int | None = None
+) -> DataFrame:
+    """The view as of batch ``upto``: the newest snapshot at or before ``newest_snapshot``
+    (default ``upto``) plus the batches after it."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
+    columns = [*keys, "batch_id", *values]
+    limit = upto if newest_snapshot is None else newest_snapshot
+    last_snapshot = ((limit + 1) // snapshot_every) * snapshot_every - 1
+    snapshot = _read_or_none(spark, snapshot_path(path, last_snapshot)) if last_snapshot >= 0 else None
+    if snapshot is None:
+        rows = log.where(F.col("batch_id") <= upto).select(*columns)
+    else:
+        later = log.where((F.col("batch_id") > last_snapshot) & (F.col("batch_id") <= upto))
+        rows = snapshot.select(*columns).unionByName(later.select(*columns))
+    return _newest_per_key(rows, keys, values)
+
+
+def changelog_writer(
+    path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch, and every ``snapshot_every``-th the view."""
+
     def _write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, path)
+        if (batch_id + 1) % snapshot_every == 0:
+            # Built from the previous snapshot and the batches since, never the whole log.
+            view = _view_upto(batch.sparkSession, path, keys, batch_id, snapshot_every, newest_snapshot=batch_id - 1)
+            view.write.parquet(f"{snapshot_path(path, batch_id)}/attempt={uuid.uuid4().hex}")
 
     return _write
 
 
-def current_view(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Latest row per key over all written batches (``batch_id`` dropped)."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
-    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def current_view(
+    spark: SparkSession, path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
+    """Latest row per key as of the last written batch (``batch_id`` dropped)."""
+    last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    upto = -1 if last is None else int(last)  # -1: every batch was empty
+    return _view_upto(spark, path, keys, upto, snapshot_every).drop("batch_id")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -53,9 +53,10 @@ def stream_funnel_by_region(
     """
     events = parquet_stream(spark, source, max_files_per_trigger)
     running = events.groupBy("provincename", "cityname").agg(*FN.partial_aggs())
-    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output))
+    keys = ["provincename", "cityname"]
+    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, keys))
     run_until_caught_up(writer, paths.checkpoint)
-    view = current_view(spark, paths.output, ["provincename", "cityname"])
+    view = current_view(spark, paths.output, keys)
     return view.select("provincename", "cityname", *FN.finish_columns())
 
 
@@ -81,7 +82,7 @@ def stream_hourly_funnel(
     keyed = running.select(
         utc_instant_to_ntz(F.col("w.start")).alias("hour"), *[c for c in running.columns if c != "w"]
     )
-    writer = keyed.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output))
+    writer = keyed.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, ["hour"]))
     run_until_caught_up(writer, paths.checkpoint)
     view = current_view(spark, paths.output, ["hour"])
     return view.select("hour", *FN.finish_columns())
@@ -113,7 +114,9 @@ def stream_new_devices(
         F.min("ts").alias("first_seen"), F.count(F.lit(1)).alias("events")
     )
     run_until_caught_up(
-        activity.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{paths.output}/activity")),
+        activity.writeStream.outputMode("update").foreachBatch(
+            changelog_writer(f"{paths.output}/activity", ["user_key"])
+        ),
         f"{paths.checkpoint}/activity",
     )
     return current_view(spark, f"{paths.output}/activity", ["user_key"]).select("user_key", "first_seen", "events")
@@ -125,7 +128,7 @@ def stream_poi_report(
     """Running POI counts per business area and type token; malformed bodies skipped."""
     responses = parquet_stream(spark, source, max_files_per_trigger)
     running = poi_report_entries(responses).groupBy("kind", "name").agg(F.count(F.lit(1)).alias("n"))
-    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output))
+    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, ["kind", "name"]))
     run_until_caught_up(writer, paths.checkpoint)
     return current_view(spark, paths.output, ["kind", "name"]).select("kind", "name", "n")
 

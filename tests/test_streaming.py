@@ -129,3 +129,29 @@ def test_profile_upsert_with_snapshots(spark, sf001, scratch_dir):
     assert store.snapshot(9) is not None and store.snapshot(11) is not None and store.snapshot(8) is None
     # Store readers do not see the snapshot folders.
     assert store.written_rows().count() == store.versions_between(7, 100).count()
+
+
+def test_change_log_snapshots_keep_the_view(spark, sf001, scratch_dir):
+    """A snapshot every two batches gives the same view as reading every batch."""
+    from adlens.streaming import changelog as CL
+
+    src = os.path.join(scratch_dir, "events")
+    out = os.path.join(scratch_dir, "log")
+    for i, part in enumerate(_parts(sf001, "ad_events", 5)):
+        _drop(part, src, i)
+    events = SJ.parquet_stream(spark, src, 1)
+    running = events.groupBy("provincename", "cityname").agg(*FN.partial_aggs())
+    keys = ["provincename", "cityname"]
+    writer = running.writeStream.outputMode("update").foreachBatch(CL.changelog_writer(out, keys, snapshot_every=2))
+    CL.run_until_caught_up(writer, os.path.join(scratch_dir, "ck"))
+    assert os.path.isdir(CL.snapshot_path(out, 1)) and os.path.isdir(CL.snapshot_path(out, 3))
+    # The snapshot up to batch 3 is the view of batches 0-3, built from the snapshot up to batch 1.
+    snap3 = spark.read.parquet(CL.snapshot_path(out, 3)).drop("attempt", "batch_id")
+    upto3 = CL._view_upto(spark, out, keys, 3, 1000).drop("batch_id")
+    assert _rows(snap3.select(*upto3.columns), 2) == _rows(upto3, 2)
+    with_snapshots = CL.current_view(spark, out, keys, snapshot_every=2)
+    every_batch = CL.current_view(spark, out, keys, snapshot_every=1000)
+    assert _rows(with_snapshots, 2) == _rows(every_batch, 2)
+    final = with_snapshots.select(*keys, *FN.finish_columns())
+    want = OP.funnel_by_region(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")))
+    assert _rows(final, 2) == _rows(want, 2)

@@ -137,6 +137,20 @@ def stream_poi_report(
 SNAPSHOT_EVERY = 16
 
 
+def _stream_rows_upto(store: ProfileStore, base_version: int, upto: int, snapshot_every: int) -> DataFrame:
+    """Store rows this stream wrote up to version ``upto``, enough to find each user's newest.
+
+    That is the newest snapshot at or below ``upto`` plus the versions after
+    it; without one (first batches, or a changed interval), every version
+    this stream wrote.
+    """
+    last_snapshot = base_version + ((upto - base_version) // snapshot_every) * snapshot_every
+    snapshot = store.snapshot(last_snapshot) if last_snapshot > base_version else None
+    if snapshot is None:
+        return store.versions_between(base_version, upto + 1)
+    return snapshot.unionByName(store.versions_between(last_snapshot, upto + 1))
+
+
 def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every: int = SNAPSHOT_EVERY):
     """Writes the full current profile of every user a micro-batch changed.
 
@@ -151,20 +165,13 @@ def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every
 
     def _write(changed: DataFrame, batch_id: int) -> None:
         version = base_version + batch_id + 1
-        step = batch_id + 1
-        last_snapshot = base_version + ((step - 1) // snapshot_every) * snapshot_every
-        snapshot = store.snapshot(last_snapshot) if last_snapshot > base_version else None
-        if snapshot is None:
-            # No snapshot (first batches, or a changed interval): read all of this stream's versions.
-            earlier = store.versions_between(base_version, version)
-        else:
-            earlier = snapshot.unionByName(store.versions_between(last_snapshot, version))
+        earlier = _stream_rows_upto(store, base_version, version - 1, snapshot_every)
         users = changed.select("user_key").distinct()
         previous = latest_weights(earlier.join(users, "user_key", "left_semi"), DEFAULT_FAMILY)
         kept = previous.join(changed.select("user_key", "tag"), ["user_key", "tag"], "left_anti")
         merged = kept.unionByName(changed.select("user_key", "tag", "weight"))
         store.append(nest_profiles(merged), version, DEFAULT_FAMILY)
-        if step % snapshot_every == 0:
+        if (batch_id + 1) % snapshot_every == 0:
             store.write_snapshot(earlier.unionByName(store.versions_between(version - 1, version + 1)), version)
 
     return _write
@@ -192,5 +199,6 @@ def stream_profile_upsert(
     batch_writer = _profile_batch_writer(store, base_version, snapshot_every)
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer)
     run_until_caught_up(writer, paths.checkpoint)
-    written = store.written_rows().where(F.col("version") > base_version)
+    newest = store.versions_between(base_version, 2**62).agg(F.max("version")).first()[0]
+    written = _stream_rows_upto(store, base_version, int(newest if newest is not None else base_version), snapshot_every)
     return latest_weights(written, DEFAULT_FAMILY).select("user_key", "tag", "weight")

@@ -24,10 +24,12 @@ def _from_parts(c: Column, pattern: str, whole_hour: bool = False) -> Column:
     impossible dates such as Feb 30 still give null.
     """
     y, mo, d, h, mi, s = [F.substring(c, pos, n).try_cast("int") for pos, n in _PARTS]
+    # make_timestamp would roll second 60 into the next minute; as text it is invalid.
+    valid = c.rlike(pattern) & (s < 60)
     if whole_hour:
         mi, s = F.lit(0), F.lit(0)
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
-    return F.when(c.rlike(pattern), ts)
+    return F.when(valid, ts)
 
 
 def request_time(c: Column | str = "requestdate") -> Column:

@@ -4,6 +4,8 @@ The tests run these over the same tables, registered as views under their
 table names, and compare them with the DataFrame jobs.
 """
 
+from adlens.plans.identity_sql import REQUEST_TIME_SQL
+
 # The funnel measures, shared by every report below.
 FUNNEL_MEASURES_SQL = """
     count_if(requestmode = 1 AND processnode >= 1)::BIGINT AS raw_requests,
@@ -42,8 +44,7 @@ FROM ad_events GROUP BY 1
 """
 
 FUNNEL_DAILY_BY_REGION_SQL = f"""
-SELECT COALESCE(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S'),
-                try_strptime(requestdate, '%Y/%m/%d %H:%M:%S'))::DATE AS day,
+SELECT ({REQUEST_TIME_SQL})::DATE AS day,
        provincename, {FUNNEL_MEASURES_SQL}
 FROM ad_events GROUP BY 1, 2
 """

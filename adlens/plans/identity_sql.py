@@ -15,8 +15,13 @@ USER_KEY_SQL = "COALESCE(" + ", ".join(
 ID_COLUMN_SQL = "COALESCE(" + ", ".join(
     f"CASE WHEN regexp_matches({c}, '{NOT_BLANK}') THEN '{c}' END" for c in ID_ORDER
 ) + ")"
+# Strict layouts: two-digit fields, one separator kind, nothing around the text.
+REQUEST_TIME_LAYOUT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+)
 REQUEST_TIME_SQL = (
-    "COALESCE(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S'), try_strptime(requestdate, '%Y/%m/%d %H:%M:%S'))"
+    f"CASE WHEN regexp_matches(requestdate, '{REQUEST_TIME_LAYOUT}') THEN "
+    "COALESCE(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S'), try_strptime(requestdate, '%Y/%m/%d %H:%M:%S')) END"
 )
 
 USER_KEY_ASSIGN_SQL = f"""

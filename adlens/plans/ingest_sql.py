@@ -49,7 +49,8 @@ FROM adlog_lines WHERE len(string_split(line, ',')) < 85
 LATE_LINE_REPORT_SQL = """
 SELECT src_file, line_no, requestdate, lag_seconds FROM (
   SELECT src_file, line_no, f[12] AS requestdate,
-         date_diff('second', try_strptime(f[12], '%Y-%m-%d %H:%M:%S'),
+         date_diff('second', CASE WHEN regexp_matches(f[12], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                             THEN try_strptime(f[12], '%Y-%m-%d %H:%M:%S') END,
                    try_strptime(regexp_extract(src_file, '(?:^|/)([0-9]{10})/', 1), '%Y%m%d%H'))::BIGINT AS lag_seconds
   FROM (SELECT src_file, line_no, string_split(line, ',') AS f FROM adlog_lines)
   WHERE len(f) >= 85)

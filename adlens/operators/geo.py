@@ -103,10 +103,8 @@ def json_path_extract(responses: DataFrame, path: str = "result.business") -> Da
     """The value at ``path`` of each unwrapped-JSON body.
 
     Strings come back as is, numbers and booleans as their JSON text, objects
-    and arrays as compact JSON; invalid JSON (including wrapped bodies) or a
-    missing path gives null.
+    and arrays as compact JSON; invalid JSON (including wrapped bodies), a
+    JSON null or a missing path gives null. Each body is parsed once.
     """
-    json_path = "$." + path
-    valid = R.parse(F.col("body")).isNotNull()
-    value = F.when(valid, F.get_json_object(F.col("body"), json_path))
+    value = R.as_text(R.vget(R.parse(F.col("body")), "$." + path))
     return responses.select("lng", "lat", value.alias("value"))

@@ -155,3 +155,21 @@ def test_change_log_snapshots_keep_the_view(spark, sf001, scratch_dir):
     final = with_snapshots.select(*keys, *FN.finish_columns())
     want = OP.funnel_by_region(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")))
     assert _rows(final, 2) == _rows(want, 2)
+
+
+def test_profile_upsert_survives_a_changed_snapshot_interval(spark, sf001, scratch_dir):
+    """Restarting with another interval finds no snapshot where it expects one and reads every version."""
+    src = os.path.join(scratch_dir, "events")
+    paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
+    stop = spark.read.parquet(os.path.join(sf001, "stop_words.parquet"))
+    store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
+    parts = _parts(sf001, "ad_events", 5)
+    for i in range(3):
+        _drop(parts[i], src, i)
+    SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0, max_files_per_trigger=1, snapshot_every=2)
+    for i in range(3, 5):
+        _drop(parts[i], src, i)
+    got = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0, max_files_per_trigger=1,
+                                   snapshot_every=3)
+    want = PR.user_profiles(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")), stop)
+    assert _rows(got, 2) == _rows(want, 2)

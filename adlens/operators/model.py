@@ -68,7 +68,8 @@ def impression_features(events: DataFrame) -> DataFrame:
 
 
 def is_holdout() -> "F.Column":
-    return F.lower(F.substring(F.col("sessionid"), -1, 1)).isin(*HOLDOUT_SUFFIXES)
+    """Held-out impressions: session ids ending in 'e' or 'f', exactly (case matters)."""
+    return F.substring(F.col("sessionid"), -1, 1).isin(*HOLDOUT_SUFFIXES)
 
 
 def click_propensity_model(events: DataFrame, reg_param: float = REG_PARAM, max_iter: int = 50) -> DataFrame:

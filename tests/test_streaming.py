@@ -1,9 +1,11 @@
 """Streaming jobs: files arriving in several runs give the batch result.
 
-Each test splits a table, in row order, into three Parquet files. The first
-run sees one file; later runs with the same checkpoint see the rest, the
-last one a file per micro-batch. The final view must equal the batch job
-over the whole table, which shows that restarts neither lose nor repeat rows.
+Each test splits a table, in row order, into several Parquet files. Most
+tests run once after the first file and again, with the same checkpoint, as
+more files arrive, the last run taking one file per micro-batch. The final
+view must equal the batch job over the whole table, which shows that
+restarts neither lose nor repeat rows. Other tests run many small batches to
+exercise the compacted snapshots and a restart with a changed interval.
 """
 
 from __future__ import annotations

@@ -118,3 +118,18 @@ SELECT user_key, tag, weight FROM profiles
 UNION ALL
 SELECT user_key, 'BA' || area AS tag, count(*)::BIGINT AS weight FROM event_areas GROUP BY user_key, area
 """
+
+# Look-alike scores: cosine similarity of each device's tag vector to the sum
+# of the unit vectors of the default segment's devices (iOS on wifi).
+AUDIENCE_LOOKALIKE_SQL = f"""{EVENT_TAGS_CTE},
+seeds AS (
+  SELECT user_key FROM profiles WHERE tag IN ('D00010002', 'D00020001') GROUP BY user_key HAVING count(*) = 2
+),
+norms AS (SELECT user_key, sqrt(sum(weight::DOUBLE * weight)) AS norm FROM profiles GROUP BY user_key),
+unit AS (SELECT p.user_key, p.tag, p.weight / n.norm AS w FROM profiles p JOIN norms n USING (user_key)),
+centroid AS (SELECT tag, sum(w) AS c FROM unit WHERE user_key IN (SELECT user_key FROM seeds) GROUP BY tag),
+centroid_norm AS (SELECT COALESCE(NULLIF(sqrt(sum(c * c)), 0), 1.0) AS n FROM centroid)
+SELECT u.user_key, sum(u.w * c.c) / (SELECT n FROM centroid_norm) AS score,
+       u.user_key IN (SELECT user_key FROM seeds) AS in_seed
+FROM unit u JOIN centroid c USING (tag) GROUP BY u.user_key
+"""

@@ -133,3 +133,10 @@ SELECT u.user_key, sum(u.w * c.c) / (SELECT n FROM centroid_norm) AS score,
        u.user_key IN (SELECT user_key FROM seeds) AS in_seed
 FROM unit u JOIN centroid c USING (tag) GROUP BY u.user_key
 """
+
+# The keyword-tag top 20. The job's counts are exact (well inside the error
+# bound it promises), so exact SQL states its result, ties broken by tag.
+APPROX_TOP_KEYWORD_TAGS_SQL = f"""WITH {_EVENTS_SQL},
+{_KEYWORD_TOKENS_SQL}
+SELECT tag, count(*)::DOUBLE AS est FROM keyword_tokens GROUP BY tag ORDER BY est DESC, tag LIMIT 20
+"""

@@ -84,6 +84,18 @@ def funnel_rates_by_region(events: DataFrame) -> DataFrame:
     return funnel_rates(funnel_by_region(events))
 
 
+def funnel_by_hour_of_day(events: DataFrame) -> DataFrame:
+    """Funnel per hour of day (0-23, all days together) and OS label.
+
+    Rows whose request time does not read are left out. One scan and one
+    shuffle, like every report.
+    """
+    timed = events.withColumn("hour_of_day", F.hour(request_time()).cast("int")).where(
+        F.col("hour_of_day").isNotNull()
+    )
+    return funnel_by_keys(timed, ["hour_of_day", FN.os_label().alias("os")])
+
+
 def funnel_region_preview(events: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` region rows in key order (a top-n, not a full sort)."""
     return funnel_by_region(events).orderBy("provincename", "cityname").limit(n)

@@ -121,3 +121,9 @@ SELECT *,
        CASE WHEN impressions <> 0 THEN ad_spend * 1000 / impressions END AS spend_per_mille
 FROM ({FUNNEL_BY_REGION_SQL})
 """
+
+FUNNEL_BY_HOUR_OF_DAY_SQL = f"""
+SELECT hour(ts)::INTEGER AS hour_of_day,
+       CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' ELSE 'others' END AS os, {FUNNEL_MEASURES_SQL}
+FROM (SELECT *, {REQUEST_TIME_SQL} AS ts FROM ad_events) WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -57,6 +57,11 @@ def funnel_rates_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.funnel_rates_by_region(_events(spark, data_dir))
 
 
+def funnel_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per hour of day and OS label, over all days."""
+    return OP.funnel_by_hour_of_day(_events(spark, data_dir))
+
+
 def funnel_region_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five province/city funnel rows in key order."""
     return OP.funnel_region_preview(_events(spark, data_dir))

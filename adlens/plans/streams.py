@@ -2,7 +2,9 @@
 
 Each call uses fresh checkpoint and output folders under the output root;
 the library functions in ``adlens.streaming.jobs`` take explicit folders for
-jobs that run continuously and restart.
+jobs that run continuously and restart. Their outputs are append-only and
+compacted into snapshots every 16 batches, so reading the current view
+stays cheap however long a job has run.
 """
 
 from __future__ import annotations

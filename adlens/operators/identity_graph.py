@@ -7,20 +7,7 @@ id in code point order.
 
 The graph is built without listing all pairs of an event's ids: each id is
 linked only to the smallest id of its event, a star with the same
-components. Components are then found by min-label propagation with
-pointer jumping on DataFrames:
-
-1. every node starts with the smallest id of any star it belongs to;
-2. each round, a node takes the smallest label among its neighbours' labels
-   and its own, then jumps to its label's label (``L(v) := L(L(v))``), which
-   halves path lengths and bounds the number of rounds by about the log of
-   the graph's diameter;
-3. the loop stops when a round changes no label.
-
-Each round's labels are checkpointed to the session's checkpoint folder,
-which cuts the lineage so a lost executor recomputes one round, not all of
-them. Joins are keyed by node id; hub ids (placeholders seen with millions
-of other ids) make those keys skewed, which adaptive execution splits.
+components. ``adlens.operators.components`` then finds the groups.
 """
 
 from __future__ import annotations
@@ -28,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.config import ensure_checkpoint_dir
+from adlens.config import stored
 from adlens.functions.text import not_blank
+from adlens.operators.components import connected_components
 from adlens.schema import ID_COLUMNS
 
 
@@ -50,46 +38,14 @@ def star_edges(id_sets: DataFrame) -> DataFrame:
     return id_sets.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """``(id_value, component)`` for every node of an undirected edge list ``(src, dst)``."""
-    spark = edges.sparkSession
-    if checkpoint:
-        ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    if checkpoint:
-        both = both.checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.join(
-        both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nb_min")), "node", "left"
-    ).select("node", F.least("node", F.coalesce("nb_min", "node")).alias("label"))
-    if checkpoint:
-        labels = labels.checkpoint()
-    while True:
-        # Propagate: a node's new label is the smallest label among it and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        merged = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Jump: follow the label one step further. The round's starting label
-        # rides along as ``old``, so the convergence test needs no extra join.
-        jumped = merged.join(
-            merged.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", "old", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("id_value"), F.col("label").alias("component"))
-
-
-def device_identity_graph(events: DataFrame, checkpoint: bool = True) -> DataFrame:
+def device_identity_graph(events: DataFrame) -> DataFrame:
     """Every device id with the smallest id of its connected identity group."""
-    return connected_components(star_edges(event_id_sets(events)), checkpoint=checkpoint)
+    links = stored(star_edges(event_id_sets(events)), "identity-links")
+    # Every id is the end of one link at least: the one to its set's smallest id.
+    ids = links.select(F.col("dst").alias("node")).distinct()
+    return ids.join(connected_components(links), "node", "left").select(
+        F.col("node").alias("id_value"), F.coalesce("component", "node").alias("component")
+    )
 
 
 def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
@@ -108,5 +64,5 @@ def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "connected_components", "device_identity_graph", "event_id_sets", "star_edges", "unified_profiles",
+    "device_identity_graph", "event_id_sets", "star_edges", "unified_profiles",
 ]

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import exact_dedup, mixing
+from adlens.llm import exact_dedup, mixing, packing, token_counts
+from adlens.llm.tokenizing import tokenizer_file
 from adlens.sources.tables import read_table
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it passes 4096 tokens."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from adlens.config import stored
 from adlens.llm.texts import by_size, id_and_text, utf8
-from adlens.llm.tokenizing import byte_level_ids
+from adlens.llm.tokenizing import byte_level_encoder
 
 #: Pieces of one length that are numbered together.
-GROUP_ROWS = 4000
+GROUP_ROWS = 1000
 
 
 def token_pieces(
@@ -45,9 +45,10 @@ def token_pieces(
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = byte_level_encoder(content.value)
         for batch in by_size(batches, 8 << 20):
             out: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), byte_level_ids(*utf8(batch.column("text")), content.value)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(*utf8(batch.column("text")))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]

@@ -42,37 +42,77 @@ def safe_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return at[before[at - 1] & (plain | lead)[at + 1]]
 
 
-@lru_cache(maxsize=2)
-def _json_tokenizer(content: bytes):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_buffer(content)
+_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+#: Punctuation that begins a token of its own after a letter; the marks of special tokens are left out.
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;=?@[]^_`{}~"))
 
 
-def byte_level_ids(data: np.ndarray, ends: np.ndarray, content: bytes) -> Iterator[np.ndarray]:
-    """Token ids of each text under a byte-level vocabulary of the ``tokenizers`` library.
+class ByteLevelEncoder:
+    """Token ids under a byte-level vocabulary of the ``tokenizers`` library.
 
-    The texts are cut at safe places and every distinct piece is encoded once:
-    words recur so often that this saves most of the work.
+    Texts are cut at safe places, and only pieces not seen before are encoded:
+    words recur so often that this saves most of the work. What is known stays
+    with the Python worker, up to ``MOST_PIECES``, beyond which it starts anew.
     """
-    tokenizer = _json_tokenizer(content)
-    cuts = np.union1d(safe_cuts(data, ends), ends)
-    if len(cuts) < 2:
-        yield from (np.empty(0, np.uint32) for _ in ends[1:])
-        return
-    pieces = pa.Array.from_buffers(
-        pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-    ).dictionary_encode()
-    ids: list[np.ndarray] = []
-    for at in range(0, len(pieces.dictionary), 5000):
-        some = pieces.dictionary.slice(at, 5000).to_pylist()
-        ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    size = np.array([len(i) for i in ids], np.int64)
-    flat, begin = np.concatenate(ids), np.cumsum(size) - size
-    codes = pieces.indices.to_numpy()
-    for a, b in zip(*(np.searchsorted(cuts, x) for x in (ends[:-1], ends[1:]))):
-        own = codes[a:b]
-        n = size[own]
-        # Position in ``flat`` of each token: its piece's begin plus its place in the piece.
-        yield flat[np.repeat(begin[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
+    MOST_PIECES = 500_000
+
+    def __init__(self, content: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_buffer(content)
+        added = {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        # Every character of a vocabulary entry stands for one byte.
+        widths = {i: added.get(i, len(token)) for token, i in self._tokenizer.get_vocab().items()}
+        self._width = np.zeros(max(widths) + 1, np.int64)
+        self._width[list(widths)] = list(widths.values())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encodes new pieces, side by side in long strings wherever that changes no token."""
+        raw = [p.encode() for p in pieces]
+        joined, ends = b"".join(raw), np.cumsum([len(p) for p in raw])
+        free = np.isin(ends, safe_cuts(np.frombuffer(joined, np.uint8), np.array([0, len(joined)])))
+        free[::2000] = False
+        stops = np.union1d(ends[~free], ends[-1:]).tolist()
+        texts = [joined[a:b].decode() for a, b in zip([0, *stops], stops)]
+        ids = np.concatenate(
+            [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        )
+        tokens = np.searchsorted(np.cumsum(self._width[ids]), ends) + 1  # up to each piece's end
+        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
+        self._ends = np.concatenate([self._ends, self._ends[-1] + tokens])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def __call__(self, data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        at = np.zeros(len(data) + 1, bool)
+        at[safe_cuts(data, ends)] = True
+        at[1:-1] |= _LETTERS[data[:-1]] & _MARKS[data[1:]]
+        at[ends] = True
+        cuts = np.flatnonzero(at)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self._known) > self.MOST_PIECES:
+            self._forget()
+        if new := [p for p in distinct if p not in self._known]:
+            self._learn(new)
+        codes = np.array([self._known[p] for p in distinct], np.int64)[pieces.indices.to_numpy()]
+        begin, size = self._ends[codes], np.diff(self._ends)[codes]
+        before = np.concatenate([[0], np.cumsum(size)])
+        # The place of each token in ``_ids``: where its piece begins, plus its place in the piece.
+        ids = self._ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
+        first = before[np.searchsorted(cuts, ends)]
+        return (ids[a:b] for a, b in zip(first[:-1], first[1:]))
+
+
+@lru_cache(maxsize=2)
+def byte_level_encoder(content: bytes) -> ByteLevelEncoder:
+    """The Python worker's own encoder for a vocabulary file."""
+    return ByteLevelEncoder(content)

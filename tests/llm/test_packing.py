@@ -14,9 +14,10 @@ from tokenizers import Tokenizer
 
 from adlens.llm.packing import pack, plan_sequences, sequences, token_pieces
 from adlens.llm.texts import utf8
-from adlens.llm.tokenizing import byte_level_ids, tokenizer_file
+from adlens.llm.tokenizing import ByteLevelEncoder, tokenizer_file
 
 CONTENT = tokenizer_file("byte_bpe_50k.json")
+ENCODER = ByteLevelEncoder(CONTENT)
 TOKENIZER = Tokenizer.from_buffer(CONTENT)
 
 
@@ -25,7 +26,7 @@ TOKENIZER = Tokenizer.from_buffer(CONTENT)
 def test_ids_are_those_of_whole_texts(texts):
     texts = [*texts, "it's <|endoftext|> over  there ", ""]
     want = [TOKENIZER.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [i.tolist() for i in byte_level_ids(*utf8(pa.array(texts)), CONTENT)] == want
+    assert [i.tolist() for i in ENCODER(*utf8(pa.array(texts)))] == want
 
 
 def _check(rows, capacity):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import exact_dedup, mixing, packing, token_counts
+from adlens.llm import exact_dedup, mixing, ngram_join, packing, token_counts
 from adlens.llm.tokenizing import tokenizer_file
 from adlens.sources.tables import read_table
 
@@ -28,3 +28,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix weighted by source takes of every document."""
     return mixing.mix_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of similar texts that it belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))

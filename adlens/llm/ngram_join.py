@@ -92,42 +92,69 @@ def _dealt_grams(docs: DataFrame, n: int, buckets: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(deal, "bucket int, grams binary, sets binary")
 
 
-def _count_bucket(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one hash range: the n-grams of each set that other sets have too, with the number of sets."""
-    grams, heads = [], []
+def _joined(tables: Iterator[pa.RecordBatch], *kinds: tuple[str, type]) -> tuple[np.ndarray, ...]:
+    """``sets`` of all rows (key, size and number of n-grams of each set) and the binary columns named."""
+    heads, columns = [], [[] for _ in kinds]
     for batch in tables:
-        grams += [np.frombuffer(x, np.uint64) for x in batch.column("grams").to_pylist()]
         heads += [np.frombuffer(x, np.int64).reshape(3, -1) for x in batch.column("sets").to_pylist()]
-    gram, head = np.concatenate(grams), np.concatenate(heads, axis=1)
-    owner = np.repeat(np.arange(head.shape[1]), head[2])
-    order = np.argsort(gram, kind="stable")
-    gram, owner = gram[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
-    number = np.repeat(np.arange(len(first)), np.diff(first, append=len(gram)))
-    repeated = np.diff(first, append=len(gram)) > 1
-    number, owner = number[repeated[number]], owner[repeated[number]]
-    # The same set may have come from several tasks; it counts once.
-    keys, key_of = np.unique(head[0], return_inverse=True)
-    pairs = np.unique(number * len(keys) + key_of[owner])
-    number, owner = pairs // len(keys), pairs % len(keys)
-    count = np.bincount(number, minlength=len(first))
-    keep = count[number] > 1
-    number, owner = number[keep], owner[keep]
-    size = np.zeros(len(keys), np.int64)
-    size[key_of] = head[1]
-    order = np.argsort(owner, kind="stable")
-    number, owner = number[order], owner[order]
-    ends = np.searchsorted(owner, np.arange(len(keys) + 1))
-    has = np.flatnonzero(np.diff(ends))
-    offsets = pa.array(np.append(ends[has], ends[-1]).astype(np.int32))
-    yield pa.record_batch(
-        [
-            pa.array(keys[has]), pa.array(size[has]),
-            pa.ListArray.from_arrays(offsets, pa.array(gram[first[number]].view(np.int64))),
-            pa.ListArray.from_arrays(offsets, pa.array(count[number].astype(np.int32))),
-        ],
-        ["set_key", "size", "grams", "counts"],
-    )
+        for out, (name, kind) in zip(columns, kinds):
+            out += [np.frombuffer(x, kind) for x in batch.column(name).to_pylist()]
+    return np.concatenate(heads, axis=1), *map(np.concatenate, columns)
+
+
+def _count(ranges: int):
+    def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For one hash range: the n-grams that several sets have, by range of sets, with the number of sets."""
+        head, gram = _joined(tables, ("grams", np.uint64))
+        owner = np.repeat(np.arange(head.shape[1]), head[2])
+        order = np.argsort(gram, kind="stable")
+        gram, owner = gram[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+        times = np.diff(first, append=len(gram))
+        number = np.repeat(np.arange(len(first)), times)
+        again = times[number] > 1
+        # The same set may have come from several tasks; it counts once.
+        keys, example, key_of = np.unique(head[0], return_index=True, return_inverse=True)
+        pairs = np.unique(key_of[owner[again]] * len(first) + number[again])
+        owner, number = pairs // len(first), pairs % len(first)
+        sets = np.bincount(number, minlength=len(first))
+        owner, number = owner[sets[number] > 1], number[sets[number] > 1]
+        to = (mix(keys.view(np.uint64)) % U(ranges)).astype(np.int64)[owner]
+        order = np.argsort(to, kind="stable")
+        to, owner, number = to[order], owner[order], number[order]
+        rows = []
+        for r in np.unique(to).tolist():
+            a, b = np.searchsorted(to, [r, r + 1])
+            at = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
+            own = owner[a:b][at]
+            sizes = np.stack([keys[own], head[1][example[own]], np.diff(at, append=b - a)])
+            rows.append((r, sizes.tobytes(), gram[first[number[a:b]]].tobytes(), sets[number[a:b]].astype(np.int32).tobytes()))
+        if rows:
+            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["range", "sets", "grams", "counts"])
+
+    return count
+
+
+def _select(percent: int):
+    def select(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For one range of sets: those with enough shared n-grams."""
+        head, gram, count = _joined(tables, ("grams", np.int64), ("counts", np.int32))
+        keys, example, key_of = np.unique(head[0], return_index=True, return_inverse=True)
+        size = head[1][example]
+        owner = np.repeat(key_of, head[2])
+        keep = 100 * np.bincount(owner, minlength=len(keys)) >= percent * size
+        gram, count, owner = gram[keep[owner]], count[keep[owner]], owner[keep[owner]]
+        order = np.argsort(owner, kind="stable")
+        has = np.flatnonzero(keep)
+        for at in range(0, len(has), 1000):
+            some = has[at : at + 1000]
+            ends = np.searchsorted(owner[order], np.append(some, some[-1] + 1))
+            own = order[ends[0] : ends[-1]]
+            lists = [pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), pa.array(x[own])) for x in (gram, count)]
+            yield pa.record_batch([pa.array(keys[some]), pa.array(size[some]), *lists], ["set_key", "size", "grams", "counts"])
+
+    return select
 
 
 def shared_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
@@ -136,15 +163,13 @@ def shared_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFra
     A partner holds at least ``percent`` of a set's n-grams, so a set with
     fewer shared ones has none.
     """
-    dealt = _dealt_grams(docs, n, buckets).repartition(buckets, "bucket")
-    counted = dealt.groupBy("bucket").applyInArrow(
-        _count_bucket, "set_key bigint, size bigint, grams array<bigint>, counts array<int>"
+    ranges = buckets // 4 + 1
+    counted = _dealt_grams(docs, n, buckets).groupBy("bucket").applyInArrow(
+        _count(ranges), "range int, sets binary, grams binary, counts binary"
     )
-    parts = counted.groupBy("set_key").agg(
-        F.first("size").alias("size"), F.flatten(F.collect_list(F.struct("grams", "counts"))["grams"]).alias("grams"),
-        F.flatten(F.collect_list(F.struct("grams", "counts"))["counts"]).alias("counts"),
+    return counted.groupBy("range").applyInArrow(
+        _select(percent), "set_key bigint, size bigint, grams array<bigint>, counts array<int>"
     )
-    return parts.where(100 * F.size("grams") >= percent * F.col("size"))
 
 
 def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import exact_dedup, mixing, ngram_join, packing, token_counts
+from adlens.llm import (
+    embedding_dedup, exact_dedup, licenses, mixing, ngram_join, packing, quality, secrets, token_counts, toxicity,
+)
 from adlens.llm.tokenizing import tokenizer_file
 from adlens.sources.tables import read_table
 
@@ -33,3 +35,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of similar texts that it belongs to."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic words of every document."""
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence texts among the documents and their lines."""
+    return licenses.license_matches(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding with a cosine of 0.95 or more to another."""
+    return embedding_dedup.embedding_links(read_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, confirmed by their structure where they have one."""
+    return secrets.secret_spans(read_table(spark, data_dir, "documents"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Both layouts put every part at a fixed position; the separator must repeat.
-_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_EITHER = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EITHER = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # (start, length) of year, month, day, hour, minute and second in the text.
 _PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
@@ -65,7 +65,7 @@ _EPOCH = "1970-01-01 00:00:00"
 
 
 def ntz_to_utc_instant(ts: Column) -> Column:
-    """The instant whose UTC wall clock equals ``ts`` (for watermarks, which
+    """The instant whose UTC wall clock equals ``ts`` (for event-time windows, which
     need a zoned timestamp); no session time zone is involved."""
     micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
     return F.timestamp_micros(micros)

@@ -13,9 +13,10 @@ Stages overlap; the bid and win stages ignore ``requestmode``:
     ad_spend        sum of winprice / 1000 over billed wins
     ad_cost         sum of adpayment / 1000 over billed wins
 
-Money is summed as ``decimal(18,6)`` so that the total does not depend on the
-order in which partitions are added; it is reported as a double. Prices that
-do not fit (NaN, infinities, beyond 10^12) add nothing.
+Prices that ``decimal(18,6)`` holds exactly are summed as such, so that the total
+does not depend on the order in which partitions are added. All other prices
+(very large or fine ones, infinities, NaN) are summed as doubles and added at the
+end. Money is reported as a double.
 """
 
 from __future__ import annotations
@@ -65,30 +66,40 @@ def funnel_columns() -> list[str]:
 
 
 def partial_aggs() -> list[Column]:
-    """Re-addable aggregates: stage counts and exact money sums (``*_units``)."""
+    """Re-addable aggregates: stage counts, exact money sums (``*_units``) and sums of other prices (``*_rest``)."""
     conds = stage_conditions()
     aggs = [F.count_if(conds[m]).alias(m) for m in COUNT_MEASURES]
     billed = conds["billed_wins"]
     for measure, price in MONEY_MEASURES:
-        units = F.when(billed, F.col(price).try_cast(_MONEY_TYPE))
-        aggs.append(F.sum(units).alias(f"{measure}_units"))
+        aggs += money_sums(measure, F.when(billed, F.col(price)))
     return aggs
 
 
+def money_sums(measure: str, price: Column) -> list[Column]:
+    """The two sums of ``price`` that ``money`` turns into an amount."""
+    units = price.try_cast(_MONEY_TYPE)
+    exact = F.coalesce(units.cast("double") == price, F.lit(False))
+    return [F.sum(F.when(exact, units)).alias(f"{measure}_units"), F.sum(F.when(~exact, price)).alias(f"{measure}_rest")]
+
+
+def money(measure: str) -> Column:
+    """An amount from its two sums; prices are per thousand."""
+    units = F.coalesce(F.col(f"{measure}_units"), F.lit(0).cast(_MONEY_TYPE))
+    rest = F.coalesce(F.col(f"{measure}_rest"), F.lit(0.0))
+    return ((units / F.lit(1000)).cast("double") + rest / F.lit(1000)).alias(measure)
+
+
 def merge_aggs() -> list[Column]:
     """Aggregates that add partial results of ``partial_aggs`` together."""
     aggs = [F.sum(m).alias(m) for m in COUNT_MEASURES]
-    aggs += [F.sum(f"{m}_units").alias(f"{m}_units") for m, _ in MONEY_MEASURES]
+    aggs += [F.sum(c).alias(c) for m, _ in MONEY_MEASURES for c in (f"{m}_units", f"{m}_rest")]
     return aggs
 
 
 def finish_columns() -> list[Column]:
     """Turns partial results into the report measures (counts, then money)."""
     cols = [F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_MEASURES]
-    for measure, _ in MONEY_MEASURES:
-        units = F.coalesce(F.col(f"{measure}_units"), F.lit(0).cast(_MONEY_TYPE))
-        cols.append((units / F.lit(1000)).cast("double").alias(measure))
-    return cols
+    return cols + [money(m) for m, _ in MONEY_MEASURES]
 
 
 def event_flags() -> list[Column]:

@@ -34,7 +34,7 @@ def is_present(c: Column | str) -> Column:
 
 def control_trim(c: Column | str) -> Column:
     """Removes characters U+0000 to U+0020 from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def split_all(c: Column | str, sep: str) -> Column:
@@ -52,7 +52,7 @@ def split_dropping_trailing(c: Column | str, sep: str) -> Column:
     """
     import re
 
-    stripped = F.regexp_replace(_col(c), re.escape(sep) + "+$", "")
+    stripped = F.regexp_replace(_col(c), re.escape(sep) + r"+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, re.escape(sep), -1)
     )

@@ -161,11 +161,8 @@ def top_apps_by_spend(events: DataFrame, k: int = 3) -> DataFrame:
     spend = (
         events.where(billed)
         .groupBy("provincename", "appid")
-        .agg(F.sum(F.col("winprice").try_cast("decimal(18,6)")).alias("units"))
-        .select(
-            "provincename", "appid",
-            (F.coalesce(F.col("units"), F.lit(0)) / F.lit(1000)).cast("double").alias("ad_spend"),
-        )
+        .agg(*FN.money_sums("ad_spend", F.col("winprice")))
+        .select("provincename", "appid", FN.money("ad_spend"))
     )
     ranked = top_k_per_group(
         spend, ["provincename"], [F.col("ad_spend").desc(), F.col("appid").asc()], k, salt_cols=["appid"]

@@ -24,7 +24,7 @@ MIN_FIELDS = 5
 
 def catalog_pairs(catalog: DataFrame, line_col: str = "line") -> DataFrame:
     """``(appname, app_key)`` of every usable catalog line, repeats kept."""
-    stripped = F.regexp_replace(F.col(line_col), "\t+$", "")
+    stripped = F.regexp_replace(F.col(line_col), r"\t+\z", "")
     fields = F.split(stripped, "\t", -1)
     return (
         catalog.select(fields.alias("f"))
@@ -48,9 +48,9 @@ def write_dictionary(pairs: DataFrame, path: str, mode: str = "errorifexists") -
 
 def parse_dictionary_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Pairs from saved text lines; lines without '(' ... ',' ... ')' are dropped."""
-    m = r"^\((.*),([^,]*)\)$"
+    m = r"^\((.*),([^,]*)\)\z"
     line = F.col(line_col)
-    return lines.where(line.rlike(r"^\(.*,[^,]*\)$")).select(
+    return lines.where(line.rlike(r"^\(.*,[^,]*\)\z")).select(
         F.regexp_extract(line, m, 1).alias("appname"),
         F.regexp_extract(line, m, 2).alias("app_key"),
     )

@@ -24,11 +24,6 @@ from adlens.sources.profile_store import DEFAULT_FAMILY, ProfileStore, latest_we
 from adlens.streaming.changelog import changelog_writer, current_view, run_until_caught_up
 from adlens.streaming.sources import parquet_stream
 
-# Rows may arrive this much later than the newest event time already seen and
-# still be counted in their own hour.
-LATE_ARRIVAL_LIMIT = "36 hours"
-
-
 @dataclass
 class StreamPaths:
     """Folders of one streaming job: its checkpoint and its output."""
@@ -65,19 +60,17 @@ def stream_hourly_funnel(
     source: str,
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
-    late_arrival_limit: str = LATE_ARRIVAL_LIMIT,
 ) -> DataFrame:
     """Hourly funnel by event time over a stream with late rows.
 
-    A late row updates its own hour's totals as long as it is within the
-    late-arrival limit of the newest event time seen; the watermark lets the
-    state of hours older than that be dropped, so state stays bounded.
+    A late row updates its own hour's totals, however late it is. State is one
+    row per hour, under 9,000 a year, so nothing has to be dropped to bound it.
     Rows whose request time cannot be read are left out.
     """
     events = parquet_stream(spark, source, max_files_per_trigger).withColumn(
         "ts", ntz_to_utc_instant(request_time())
     )
-    timed = events.where(F.col("ts").isNotNull()).withWatermark("ts", late_arrival_limit)
+    timed = events.where(F.col("ts").isNotNull())
     running = timed.groupBy(F.window("ts", "1 hour").alias("w")).agg(*FN.partial_aggs())
     keyed = running.select(
         utc_instant_to_ntz(F.col("w.start")).alias("hour"), *[c for c in running.columns if c != "w"]

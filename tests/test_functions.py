@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import request_hour, request_time, request_time_dashed
+from adlens.functions.numbers import parse_int
 from adlens.functions.text import not_blank, split_dropping_trailing
 
 
@@ -39,3 +40,11 @@ def test_split_dropping_trailing(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(split_dropping_trailing(F.col("v"), ";")).collect()]
     assert got == [["a", "b"], ["a", "", "b"], ["", "a"], [], [], ["a", "b"], ["[]"]]
+
+
+def test_a_final_line_break_is_part_of_the_text(spark):
+    df = spark.createDataFrame([("3\r", "2026-11-02 10:00:00\n", "a;b;\n")], "i string, t string, s string")
+    r = df.select(
+        parse_int(F.col("i")).alias("i"), request_time("t").alias("t"), split_dropping_trailing("s", ";").alias("s")
+    ).first()
+    assert (r["i"], r["t"], r["s"]) == (None, None, ["a", "b", "\n"])

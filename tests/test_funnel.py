@@ -53,20 +53,21 @@ def test_device_and_os_labels(spark):
     assert os_counts == {"android": 1, "ios": 1, "others": 2}
 
 
-def test_money_ignores_unbilled_and_non_finite_prices(spark):
+def test_money_counts_every_billed_price(spark):
     ev = rows.events(
         spark,
         [
             {"sessionid": "a", "iseffective": 1, "isbilling": 1, "iswin": 1, "winprice": 1234.5, "adpayment": 1.0},
             {"sessionid": "b", "iseffective": 0, "isbilling": 1, "iswin": 1, "winprice": 9999.0},
-            {"sessionid": "c", "iseffective": 1, "isbilling": 1, "iswin": 1, "winprice": float("nan")},
-            {"sessionid": "d", "iseffective": 1, "isbilling": 1, "iswin": 1, "winprice": float("inf")},
+            {"sessionid": "c", "iseffective": 1, "isbilling": 1, "iswin": 1, "winprice": 2e12},
+            {"sessionid": "d", "iseffective": 1, "isbilling": 1, "iswin": 1, "adpayment": float("inf")},
         ],
     )
     r = OP.funnel_by_region(ev).first()
     assert r["billed_wins"] == 3
-    assert r["ad_spend"] == 1.2345
-    assert r["ad_cost"] == 0.001
+    assert r["ad_spend"] == 2e9 + 1.2345
+    assert r["ad_cost"] == float("inf")
+    assert OP.top_apps_by_spend(ev).first()["ad_spend"] == r["ad_spend"]
 
 
 def test_null_keys_form_their_own_group(spark):

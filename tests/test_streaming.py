@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions import funnel as FN
@@ -59,12 +60,14 @@ def test_running_region_funnel(spark, sf001, scratch_dir):
     assert _rows(got, 2) == _rows(want, 2)
 
 
-def test_hourly_funnel_counts_late_rows_in_their_hour(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])  # odd: some rows are days late
+def test_hourly_funnel_counts_late_rows_in_their_hour(spark, data_root, scratch_dir, folder):
     src = os.path.join(scratch_dir, "events")
     paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
-    parts = _parts(sf001, "ad_events")
+    data_dir = os.path.join(data_root, folder)
+    parts = _parts(data_dir, "ad_events")
     got = _run_in_three_steps(lambda m: SJ.stream_hourly_funnel(spark, src, paths, m), parts, src)
-    ev = spark.read.parquet(os.path.join(sf001, "ad_events.parquet"))
+    ev = spark.read.parquet(os.path.join(data_dir, "ad_events.parquet"))
     timed = ev.withColumn("hour", hour_start(request_time())).where("hour IS NOT NULL")
     want = OP.funnel_by_keys(timed, ["hour"])
     assert got.columns == ["hour"] + FN.MEASURES

@@ -152,8 +152,7 @@ def top_apps_by_spend(events: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` apps with the highest ad spend per province (ties by appid).
 
     Spend is first added per (province, app), so the ranking step sees one
-    row per pair; a salted two-step top-k keeps a province with very many
-    apps from landing on one task.
+    row per pair, and no more than ``k`` of a province from each partition.
     """
     from adlens.operators.topk import top_k_per_group
 
@@ -164,7 +163,5 @@ def top_apps_by_spend(events: DataFrame, k: int = 3) -> DataFrame:
         .agg(*FN.money_sums("ad_spend", F.col("winprice")))
         .select("provincename", "appid", FN.money("ad_spend"))
     )
-    ranked = top_k_per_group(
-        spend, ["provincename"], [F.col("ad_spend").desc(), F.col("appid").asc()], k, salt_cols=["appid"]
-    )
+    ranked = top_k_per_group(spend, ["provincename"], [F.col("ad_spend").desc(), F.col("appid").asc()], k)
     return ranked.select("provincename", F.col("rank").cast("int").alias("rank"), "appid", "ad_spend")

@@ -99,7 +99,7 @@ def tag_event_counts(profiles: DataFrame) -> DataFrame:
 def user_top_tags(profiles: DataFrame, k: int = 3) -> DataFrame:
     """Each device's ``k`` heaviest tags, ties by tag; rank 1..k."""
     ranked = top_k_per_group(
-        profiles, ["user_key"], [F.col("weight").desc(), F.col("tag").asc()], k, salt_cols=["tag"]
+        profiles, ["user_key"], [F.col("weight").desc(), F.col("tag").asc()], k
     )
     return ranked.select("user_key", F.col("rank").cast("int").alias("rank"), "tag", "weight")
 

@@ -1,10 +1,8 @@
-"""Top-k rows per group that stays balanced when one group is huge.
+"""Top-k rows per group and overall.
 
-A plain window ``row_number() over (partition by g order by ...)`` sends a
-whole group to one task. Here rows are first ranked inside ``(group, salt)``
-buckets, keeping k per bucket, and only those survivors are ranked per group.
-The second step sees at most ``k * salt_buckets`` rows of any group. Ties are
-broken by the given order columns, which must make the order total.
+Spark prunes each partition to the k best rows of a group before the shuffle of
+a ``row_number() <= k`` window, so a huge group moves few rows. Order columns
+must make the order total.
 """
 
 from __future__ import annotations
@@ -14,28 +12,11 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column],
-    k: int,
-    rank_col: str = "rank",
-    salt_cols: list[str] | None = None,
-    salt_buckets: int = 64,
+    df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:
     """Keeps the first ``k`` rows of each group by ``order_cols``; adds ``rank`` 1..k."""
-    salt_source = salt_cols or [c for c in df.columns if c not in group_cols]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salt_buckets)))
-    first = (
-        salted.withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols))
-        )
-        .where(F.col("_r") <= k)
-        .drop("_r", "_salt")
-    )
-    ranked = first.withColumn(
-        rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
-    )
-    return ranked.where(F.col(rank_col) <= k)
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
+    return df.withColumn(rank_col, place).where(F.col(rank_col) <= k)
 
 
 def top_k(df: DataFrame, order_cols: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

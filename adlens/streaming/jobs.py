@@ -158,6 +158,7 @@ def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every
 
     def _write(changed: DataFrame, batch_id: int) -> None:
         version = base_version + batch_id + 1
+        changed = changed.persist()  # used three times; the stateful query runs once
         earlier = _stream_rows_upto(store, base_version, version - 1, snapshot_every)
         users = changed.select("user_key").distinct()
         previous = latest_weights(earlier.join(users, "user_key", "left_semi"), DEFAULT_FAMILY)
@@ -166,6 +167,7 @@ def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every
         store.append(nest_profiles(merged), version, DEFAULT_FAMILY)
         if (batch_id + 1) % snapshot_every == 0:
             store.write_snapshot(earlier.unionByName(store.versions_between(version - 1, version + 1)), version)
+        changed.unpersist()
 
     return _write
 

@@ -5,6 +5,10 @@ folder named by ``spark.checkpoint.dir`` (or the one already set on the
 SparkContext); outputs go under ``adlens.output.dir`` when that is set, else
 under ``<checkpoint dir>/adlens-output``. Only a local-mode session without
 any such setting gets a fresh temporary folder, as in tests.
+
+What one run leaves for the next (profile versions, the coordinate cache, the
+checkpoints and outputs of streams) goes under ``adlens.state.dir``. Without
+that setting every run starts from the tables alone.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "adlens.output.dir"
+STATE_DIR_CONF = "adlens.state.dir"
 
 
 def _strip_uuid_suffix(path: str) -> str:
@@ -65,6 +70,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` that all runs share under ``adlens.state.dir``; a new one when that is unset."""
+    root = spark.conf.get(STATE_DIR_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else new_output_dir(spark, name)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet into a new output folder and read back.
 

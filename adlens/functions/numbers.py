@@ -20,7 +20,7 @@ def parse_double(c: Column) -> Column:
     """Finite double value of the text after trimming spaces, or null."""
     t = F.trim(c)
     v = F.when(t.rlike(DOUBLE_TEXT), t.try_cast("double"))
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(F.abs(v) < F.lit(float("inf")), v)  # '1e999' is read as infinity
 
 
 def is_int_text(c: Column) -> Column:

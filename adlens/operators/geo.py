@@ -18,6 +18,7 @@ from adlens.functions.identity import has_device_id
 from adlens.sources.geo_responses import latest_per_coordinate, successful_coordinates, with_areas
 
 BUSINESS_TAG_PREFIX = "BA"
+CACHE_SCHEMA = "lng double, lat double, fetched_at timestamp_ntz, body string, areas string"
 
 
 def event_coordinates(events: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.config import stored
 from adlens.functions import tags as TG
 from adlens.operators.identity import with_user_key
 from adlens.operators.topk import top_k_per_group
@@ -173,9 +174,8 @@ def audience_lookalike(profiles: DataFrame, seed_users: DataFrame) -> DataFrame:
         "user_key", "tag", (F.col("weight") / F.col("norm")).alias("w")
     )
     seeds = seed_users.select("user_key").distinct()
-    centroid = (
-        unit.join(seeds, "user_key", "left_semi").groupBy("tag").agg(F.sum("w").alias("c"))
-    )
+    # Used for its norm and for the scores.
+    centroid = stored(unit.join(seeds, "user_key", "left_semi").groupBy("tag").agg(F.sum("w").alias("c")), "centroid")
     c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("n")).first()["n"] or 1.0
     scores = (
         unit.join(centroid, "tag")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.config import stored
 from adlens.functions.dates import request_time_dashed
 from adlens.functions.numbers import is_double_text, is_int_text
 from adlens.functions.text import is_blank
@@ -47,9 +48,17 @@ def log_parse_audit(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
-    """Line texts delivered more than once, with copies and the first delivery."""
+    """Line texts delivered more than once, with copies and the first delivery.
+
+    Hardly any line repeats, so counting the texts themselves would shuffle the
+    whole log. Their hashes are counted instead; only lines whose hash comes up
+    again are then compared as text.
+    """
+    digest = F.xxhash64("line")
+    again = stored(lines.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"), "repeated-lines")
+    suspects = lines.withColumn("digest", digest).join(again, "digest", "left_semi")
     return (
-        lines.groupBy("line")
+        suspects.groupBy("line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("src_file", "line_no")).alias("first"))
         .where(F.col("copies") >= 2)
         .select("line", "copies", F.col("first.src_file").alias("first_file"), F.col("first.line_no").alias("first_line"))

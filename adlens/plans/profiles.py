@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.config import ensure_checkpoint_dir, new_output_dir
+from adlens.config import ensure_checkpoint_dir, lasting_dir, new_output_dir
 from adlens.operators import geo as GEO
 from adlens.operators import identity as ID
 from adlens.operators import profiles as PR
@@ -93,13 +93,17 @@ def user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.user_top_tags(_profiles(spark, data_dir))
 
 
-def audience_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices holding every tag of the default segment (iOS on wifi)."""
-    return PR.audience_segment(_profiles(spark, data_dir))
+def audience_segment(
+    spark: SparkSession, data_dir: str, segment: tuple[str, ...] = PR.DEFAULT_SEGMENT
+) -> DataFrame:
+    """Devices holding every tag of a segment, by default iOS on wifi."""
+    return PR.audience_segment(_profiles(spark, data_dir), segment)
 
 
-def audience_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similarity of every device to the default segment's devices.
+def audience_lookalike(
+    spark: SparkSession, data_dir: str, segment: tuple[str, ...] = PR.DEFAULT_SEGMENT
+) -> DataFrame:
+    """Similarity of every device to a segment's devices, by default iOS on wifi.
 
     The profiles feed the seed selection, the norms, the centroid and the
     scores. They are written once to the session's checkpoint folder, so the
@@ -107,48 +111,49 @@ def audience_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     profiles = _profiles(spark, data_dir).checkpoint()
-    seeds = PR.audience_segment(profiles)
+    seeds = PR.audience_segment(profiles, segment)
     return PR.audience_lookalike(profiles, seeds)
 
 
-def _store(spark: SparkSession, data_dir: str, name: str) -> PS.ProfileStore:
-    """The stored profile table as a read-only base plus a fresh folder for new versions."""
+def _store(spark: SparkSession, data_dir: str) -> PS.ProfileStore:
+    """The stored profile table as a read-only base, plus the versions that jobs appended to the state folder."""
     return PS.ProfileStore(
-        spark, write_path=new_output_dir(spark, name), base_paths=[table_path(data_dir, "profile_store")]
+        spark, write_path=lasting_dir(spark, "profile_store"), base_paths=[table_path(data_dir, "profile_store")]
     )
 
 
+def _append(store: PS.ProfileStore, profiles: DataFrame, version: int) -> DataFrame:
+    """Stores long-form profiles as family fff, and reads them back in long form."""
+    store.append(PR.nest_profiles(profiles), version, PS.DEFAULT_FAMILY)
+    return PS.latest_weights(store.versions_between(version - 1, version + 1)).select("user_key", "tag", "weight")
+
+
 def profile_build_store(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Builds profiles and appends them to the store as family fff, version V.
 
     V defaults to one above the highest stored version. The store's existing
     files are only read; the new version goes to new files.
     """
-    store = _store(spark, data_dir, "profile_store")
+    store = _store(spark, data_dir)
     v = version if version is not None else store.max_version() + 1
-    profiles = _profiles(spark, data_dir)
-    store.append(PR.nest_profiles(profiles), v, PS.DEFAULT_FAMILY)
-    written = store.written_rows().where((F.col("family") == PS.DEFAULT_FAMILY) & (F.col("version") == v))
-    return written.select("user_key", F.explode("tags").alias("t")).select(
-        "user_key", F.col("t.tag").alias("tag"), F.col("t.weight").alias("weight")
-    )
+    return _append(store, _profiles(spark, data_dir), v)
 
 
 def profile_store_read(spark: SparkSession, data_dir: str, family: str = PS.DEFAULT_FAMILY) -> DataFrame:
     """Newest stored profile of every user from one column family."""
-    return PS.latest_of_family(read_table(spark, data_dir, "profile_store"), family)
+    return _store(spark, data_dir).latest(family)
 
 
 def profile_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest row per (user, family), written to a new folder and read back."""
     out = new_output_dir(spark, "profile_store_compact")
-    PS.compact(read_table(spark, data_dir, "profile_store")).write.parquet(out)
+    _store(spark, data_dir).compacted().write.parquet(out)
     return spark.read.parquet(out)
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags whose weight changed, appeared or vanished against the store."""
-    old = PS.latest_weights(read_table(spark, data_dir, "profile_store"), PS.DEFAULT_FAMILY)
+    old = PS.latest_weights(_store(spark, data_dir).rows(), PS.DEFAULT_FAMILY)
     return PR.profile_drift(_profiles(spark, data_dir), old)
 
 
@@ -162,15 +167,10 @@ def profile_merge_decay(
     merged profiles are appended to the store as family fff, version V (one
     above the highest stored by default), and read back in long form.
     """
-    store = _store(spark, data_dir, "profile_store")
+    store = _store(spark, data_dir)
     v = version if version is not None else store.max_version() + 1
-    old = PS.latest_weights(read_table(spark, data_dir, "profile_store"), PS.DEFAULT_FAMILY)
-    merged = PR.merge_with_decay(_profiles(spark, data_dir), old, decay)
-    store.append(PR.nest_profiles(merged), v, PS.DEFAULT_FAMILY)
-    written = store.written_rows().where((F.col("family") == PS.DEFAULT_FAMILY) & (F.col("version") == v))
-    return written.select("user_key", F.explode("tags").alias("t")).select(
-        "user_key", F.col("t.tag").alias("tag"), F.col("t.weight").alias("weight")
-    )
+    old = PS.latest_weights(store.rows(), PS.DEFAULT_FAMILY)
+    return _append(store, PR.merge_with_decay(_profiles(spark, data_dir), old, decay), v)
 
 
 def business_area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

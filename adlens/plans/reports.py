@@ -12,6 +12,13 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_events")
 
 
+def funnel_by_keys(
+    spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("provincename", "ispname", "networkmannername")
+) -> DataFrame:
+    """Funnel per any columns of the event table, by default province, carrier and network."""
+    return OP.funnel_by_keys(_events(spark, data_dir), list(keys))
+
+
 def funnel_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request-to-click funnel with spend and cost per province and city."""
     return OP.funnel_by_region(_events(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.config import new_output_dir
+from adlens.config import lasting_dir
 from adlens.operators import geo as GEO
 from adlens.operators import poi as POI
+from adlens.sources.numbered import last_number, read_if_there
 from adlens.sources.tables import read_table
 
 
@@ -63,10 +66,21 @@ def json_path_extract(spark: SparkSession, data_dir: str, path: str = "result.bu
 
 
 def geo_cache_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the coordinate lookup cache, writes it as a table and reads it back."""
-    out = new_output_dir(spark, "geo_cache")
-    GEO.geo_cache(_geo(spark, data_dir)).write.parquet(out)
-    return spark.read.parquet(out).select("lng", "lat", "fetched_at", "areas")
+    """Builds the coordinate lookup cache, writes it as a table and reads it back.
+
+    Each run writes a new edition. Under ``adlens.state.dir`` it starts from
+    the last one, of which newer responses replace the older entries.
+    """
+    root = lasting_dir(spark, "geo_cache")
+
+    def edition(n: int) -> DataFrame | None:
+        rows = read_if_there(spark, f"{root}/edition={n}", GEO.CACHE_SCHEMA)
+        return None if rows is None or rows.isEmpty() else rows  # an interrupted write left no rows
+
+    last = last_number(lambda n: edition(n) is not None)
+    new = f"{root}/edition={last + 1}/attempt={uuid.uuid4().hex}"
+    GEO.geo_cache(_geo(spark, data_dir), edition(last)).write.parquet(new)
+    return spark.read.schema(GEO.CACHE_SCHEMA).parquet(new).select("lng", "lat", "fetched_at", "areas")
 
 
 def valid_event_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ cluster depends on a few session settings. ``CLUSTER_CONF`` collects them:
   ``autoBroadcastJoinThreshold``, measured again at run time;
 * the RocksDB state store keeps large streaming state (per-device keys) off
   the JVM heap;
-* Parquet output is snappy-compressed.
+* Parquet output is snappy-compressed;
+* the JVM never compiles a method above 8000 bytes; where whole-stage code
+  would be larger (the 85-column log projection), Spark generates smaller parts.
 
 ``spark.checkpoint.dir`` must name a folder every executor can reach; the
 builder sets it only when a value is given.
@@ -31,6 +33,7 @@ CLUSTER_CONF: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.parquet.compression.codec": "snappy",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",

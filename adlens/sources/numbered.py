@@ -1,0 +1,36 @@
+"""Folders numbered one after the other, found by their names instead of by listing their parent."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_if_there(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None when nothing was ever written there."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def last_number(there: Callable[[int], bool], first: int = 0) -> int:
+    """The last number of an unbroken row that starts at ``first``; ``first - 1`` when the row is empty.
+
+    Steps double until they miss and then halve, so a row of a million takes some forty looks.
+    """
+    last, step = first - 1, 1
+    while there(last + step):
+        last += step
+        step *= 2
+    while step > 1:
+        step //= 2
+        if there(last + step):
+            last += step
+    return last

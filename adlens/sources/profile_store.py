@@ -8,7 +8,8 @@ last-write-wins updates without rewriting, and lets a reader and a writer
 share a store safely.
 
 A store is a list of folders: zero or more read-only base snapshots plus one
-folder that this store appends to.
+folder that this store appends to. A folder has one writer at a time: two that
+append at once could pick the same version.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.schema import PROFILE_STORE_SCHEMA
+from adlens.sources.numbered import last_number, read_if_there
 
 DEFAULT_FAMILY = "fff"
 # Compacted snapshots live in this folder under the store's write path. Spark
@@ -33,15 +35,9 @@ class ProfileStore:
         self.spark = spark
         self.write_path = write_path.rstrip("/")
         self.base_paths = list(base_paths or [])
-        self._written = False
 
     def _written_rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(PROFILE_STORE_SCHEMA).parquet(self.write_path)
-        except Exception as exc:  # the folder does not exist before the first write
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return read_if_there(self.spark, self.write_path, PROFILE_STORE_SCHEMA)
 
     def rows(self) -> DataFrame:
         """Every stored row of every version, base snapshots included."""
@@ -69,20 +65,28 @@ class ProfileStore:
         out = profiles.select(
             "user_key", F.lit(family).alias("family"), "tags", F.lit(version).cast("bigint").alias("version")
         )
-        out.write.parquet(f"{self.write_path}/commit={version}/attempt={uuid.uuid4().hex}")
-        self._written = True
+        out.write.parquet(f"{self._version_path(version)}/attempt={uuid.uuid4().hex}")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.write_path}/commit={version}"
+
+    def last_version_after(self, version: int) -> int:
+        """The last of the versions written one after the other from ``version + 1`` on; ``version`` if none was."""
+        return last_number(
+            lambda v: read_if_there(self.spark, self._version_path(v), PROFILE_STORE_SCHEMA) is not None, version + 1
+        )
 
     def versions_between(self, after: int, before: int) -> DataFrame:
-        """Rows written through this store with ``after < version < before``.
+        """Rows of the versions written one after the other from ``after + 1`` on and below ``before``.
 
-        The bounds filter the ``commit=<version>`` folders, so Spark lists and
-        reads only the folders of those versions.
+        Their folders are read by name; the store's other versions are not even listed.
         """
-        rows = self._written_rows()
-        if rows is None:
+        last = min(self.last_version_after(after), before - 1)
+        if last <= after:
             return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
-        in_range = (F.col("commit") > after) & (F.col("commit") < before)
-        return rows.where(in_range).select(*PROFILE_STORE_SCHEMA.fieldNames())
+        paths = [self._version_path(v) for v in range(after + 1, last + 1)]
+        rows = self.spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", self.write_path).parquet(*paths)
+        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
 
     def snapshot_path(self, upto: int) -> str:
         return f"{self.write_path}/{COMPACTED_DIR}/upto={upto}"
@@ -98,13 +102,8 @@ class ProfileStore:
 
     def snapshot(self, upto: int) -> DataFrame | None:
         """The snapshot written up to version ``upto``, or None when there is none."""
-        try:
-            rows = self.spark.read.schema(PROFILE_STORE_SCHEMA).parquet(self.snapshot_path(upto))
-        except Exception as exc:  # no snapshot was written up to that version
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
+        rows = read_if_there(self.spark, self.snapshot_path(upto), PROFILE_STORE_SCHEMA)
+        return None if rows is None else rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
 
     def written_rows(self) -> DataFrame:
         """Rows written through this store (base snapshots excluded)."""

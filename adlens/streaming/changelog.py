@@ -11,39 +11,38 @@ running aggregate as of the last committed batch, whatever the attempts.
 Every ``snapshot_every`` batches the writer also saves that view as a
 snapshot under ``_compacted/upto=<n>``; Spark skips folders starting with
 '_' when it lists the log, so the snapshot is never read as a batch. A view
-is built from the newest snapshot plus the batches after it, so its cost
-does not grow with the number of batches. Without a snapshot (early batches,
-or a changed interval) it falls back to reading every batch.
+is built from the newest snapshot plus the batches after it. All of them are
+read by name, so the log is never listed and the cost does not grow with the
+number of batches. Without a snapshot (early batches, or a changed interval)
+it falls back to reading every batch.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from adlens.sources.numbered import last_number, read_if_there
+
 COMPACTED_DIR = "_compacted"
 SNAPSHOT_EVERY = 16
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    batch.write.parquet(f"{_batch_path(path, batch_id)}/attempt={uuid.uuid4().hex}")
 
 
-def snapshot_path(path: str, upto: int) -> str:
-    return f"{path}/{COMPACTED_DIR}/upto={upto}"
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing was written there
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def snapshot_path(path: str, upto: int) -> str:
+    return f"{path}/{COMPACTED_DIR}/upto={upto}"
 
 
 def _newest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -59,17 +58,15 @@ def _view_upto(
 ) -> DataFrame:
     """The view as of batch ``upto``: the newest snapshot at or before ``newest_snapshot``
     (default ``upto``) plus the batches after it."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
-    columns = [*keys, "batch_id", *values]
     limit = upto if newest_snapshot is None else newest_snapshot
     last_snapshot = ((limit + 1) // snapshot_every) * snapshot_every - 1
-    snapshot = _read_or_none(spark, snapshot_path(path, last_snapshot)) if last_snapshot >= 0 else None
-    if snapshot is None:
-        rows = log.where(F.col("batch_id") <= upto).select(*columns)
-    else:
-        later = log.where((F.col("batch_id") > last_snapshot) & (F.col("batch_id") <= upto))
-        rows = snapshot.select(*columns).unionByName(later.select(*columns))
+    snapshot = read_if_there(spark, snapshot_path(path, last_snapshot)) if last_snapshot >= 0 else None
+    parts = [] if snapshot is None else [snapshot]
+    later = range(0 if snapshot is None else last_snapshot + 1, upto + 1)
+    if later:
+        parts.append(spark.read.option("basePath", path).parquet(*[_batch_path(path, i) for i in later]))
+    values = [c for c in parts[0].columns if c not in keys and c not in ("batch_id", "attempt")]
+    rows = reduce(DataFrame.unionByName, [p.select(*keys, "batch_id", *values) for p in parts])
     return _newest_per_key(rows, keys, values)
 
 
@@ -92,8 +89,9 @@ def current_view(
     spark: SparkSession, path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
 ) -> DataFrame:
     """Latest row per key as of the last written batch (``batch_id`` dropped)."""
-    last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    upto = -1 if last is None else int(last)  # -1: every batch was empty
+    upto = last_number(lambda i: read_if_there(spark, _batch_path(path, i), "attempt string") is not None)
+    if upto < 0:
+        raise ValueError(f"no batch was written to {path}")
     return _view_upto(spark, path, keys, upto, snapshot_every).drop("batch_id")
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.config import new_output_dir
+from adlens.config import lasting_dir
 from adlens.functions import funnel as FN
 from adlens.functions.dates import ntz_to_utc_instant, request_time, utc_instant_to_ntz
 from adlens.functions.identity import user_key
@@ -24,6 +24,7 @@ from adlens.sources.profile_store import DEFAULT_FAMILY, ProfileStore, latest_we
 from adlens.streaming.changelog import changelog_writer, current_view, run_until_caught_up
 from adlens.streaming.sources import parquet_stream
 
+
 @dataclass
 class StreamPaths:
     """Folders of one streaming job: its checkpoint and its output."""
@@ -32,8 +33,9 @@ class StreamPaths:
     output: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
-        root = new_output_dir(spark, name)
+    def of_job(cls, spark: SparkSession, name: str) -> "StreamPaths":
+        """The job's folders under ``adlens.state.dir``, where its next run goes on; new ones without that setting."""
+        root = lasting_dir(spark, name)
         return cls(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
@@ -194,6 +196,5 @@ def stream_profile_upsert(
     batch_writer = _profile_batch_writer(store, base_version, snapshot_every)
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer)
     run_until_caught_up(writer, paths.checkpoint)
-    newest = store.versions_between(base_version, 2**62).agg(F.max("version")).first()[0]
-    written = _stream_rows_upto(store, base_version, int(newest if newest is not None else base_version), snapshot_every)
+    written = _stream_rows_upto(store, base_version, store.last_version_after(base_version), snapshot_every)
     return latest_weights(written, DEFAULT_FAMILY).select("user_key", "tag", "weight")

@@ -6,6 +6,8 @@ number. The join then has three steps:
 1. *Counting.* N-grams are dealt out by hash, and each one's number of sets is
    counted. A set can only have a partner if enough of its n-grams are shared
    with some other set; for ordinary prose this leaves the actual near copies.
+   The n-grams of a passage that a large part of the corpus holds are known
+   beforehand and need no count, so their sets are spread over all tasks.
 2. *Candidates.* The n-grams are ordered, rarest first. Two similar sets share
    one of the first few, so each set goes to the blocks of those n-grams. Blocks
    that begin with the same set are one block.
@@ -21,6 +23,7 @@ at most one for each set of a block, not all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,8 @@ from adlens.operators.components import connected_components
 
 #: N-grams that one counting task holds, as a rule.
 TASK_GRAMS = 3_000_000
+#: Most n-grams that are spread over all counting tasks, and the number of sets that stands for theirs.
+MOST_COMMON, COMMON_SETS = 1_000_000, 2**31 - 1
 #: Sets and n-grams in one part of a block.
 PART_SETS, PART_GRAMS = 1000, 1_000_000
 
@@ -58,8 +63,37 @@ def gram_set_keys(docs: DataFrame, n: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(keys, "doc_id bigint, n_shingles bigint, set_key bigint")
 
 
-def _dealt_grams(docs: DataFrame, n: int, buckets: int) -> DataFrame:
-    """Each set's n-grams by hash range; a set that a task meets again isn't sent again."""
+def common_grams(docs: DataFrame, n: int, total: int, buckets: int) -> np.ndarray:
+    """The n-grams, sorted, that would fill a good part of a counting task each; ``MOST_COMMON`` at most.
+
+    A random part of the documents shows which they are. That decides where
+    they are handled and their place in the order, never which links are found.
+    """
+    every = 4 * math.isqrt(buckets)
+    least = max(TASK_GRAMS // 30, total // MOST_COMMON)
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 8 << 20):
+            sets = shingle_sets(*utf8(batch.column("text")), n)
+            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64))], ["gram"])
+
+    counts = id_and_text(docs.sample(1 / every, seed=5)).mapInArrow(grams, "gram bigint").groupBy("gram").count()
+    found = counts.where(F.col("count") * every >= least).orderBy(F.desc("count")).limit(MOST_COMMON).collect()
+    return np.sort(np.array([r["gram"] for r in found], np.int64).view(np.uint64))
+
+
+def _among(grams: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which of ``grams`` are in the sorted ``some``."""
+    if not len(some):
+        return np.zeros(len(grams), bool)
+    return some[np.minimum(np.searchsorted(some, grams), len(some) - 1)] == grams
+
+
+def _dealt_grams(docs: DataFrame, n: int, buckets: int, common: np.ndarray) -> DataFrame:
+    """Each set's n-grams by hash range; a set that a task meets again isn't sent again.
+
+    The ``common`` ones go by the hash of the set as well.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -75,7 +109,10 @@ def _dealt_grams(docs: DataFrame, n: int, buckets: int) -> DataFrame:
                 continue
             sizes = np.array([len(s) for s in sets])
             grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-            bucket = ((grams >> U(32)) * U(buckets) >> U(32)).astype(np.int32)
+            spread = _among(grams, common)
+            place = grams.copy()
+            place[spread] = mix(grams[spread] ^ np.array(keys).view(np.uint64)[owner[spread]])
+            bucket = ((place >> U(32)) * U(buckets) >> U(32)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             grams, owner = grams[order], owner[order]
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -102,7 +139,7 @@ def _joined(tables: Iterator[pa.RecordBatch], *kinds: tuple[str, type]) -> tuple
     return np.concatenate(heads, axis=1), *map(np.concatenate, columns)
 
 
-def _count(ranges: int):
+def _count(ranges: int, common: np.ndarray):
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For one hash range: the n-grams that several sets have, by range of sets, with the number of sets."""
         head, gram = _joined(tables, ("grams", np.uint64))
@@ -112,12 +149,13 @@ def _count(ranges: int):
         first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
         times = np.diff(first, append=len(gram))
         number = np.repeat(np.arange(len(first)), times)
-        again = times[number] > 1
+        known = _among(gram[first], common)
+        again = (times > 1)[number] | known[number]
         # The same set may have come from several tasks; it counts once.
         keys, example, key_of = np.unique(head[0], return_index=True, return_inverse=True)
         pairs = np.unique(key_of[owner[again]] * len(first) + number[again])
         owner, number = pairs // len(first), pairs % len(first)
-        sets = np.bincount(number, minlength=len(first))
+        sets = np.where(known, COMMON_SETS, np.bincount(number, minlength=len(first)))
         owner, number = owner[sets[number] > 1], number[sets[number] > 1]
         to = (mix(keys.view(np.uint64)) % U(ranges)).astype(np.int64)[owner]
         order = np.argsort(to, kind="stable")
@@ -157,15 +195,17 @@ def _select(percent: int):
     return select
 
 
-def shared_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+def shared_grams(docs: DataFrame, n: int, percent: int, total: int) -> DataFrame:
     """Sets that may have a partner: ``(set_key, size, grams, counts)`` with the shared n-grams alone.
 
     A partner holds at least ``percent`` of a set's n-grams, so a set with
-    fewer shared ones has none.
+    fewer shared ones has none. ``total`` is the number of n-grams of all sets.
     """
+    buckets = total // TASK_GRAMS + 1
     ranges = buckets // 4 + 1
-    counted = _dealt_grams(docs, n, buckets).groupBy("bucket").applyInArrow(
-        _count(ranges), "range int, sets binary, grams binary, counts binary"
+    common = common_grams(docs, n, total, buckets)
+    counted = _dealt_grams(docs, n, buckets, common).groupBy("bucket").applyInArrow(
+        _count(ranges, common), "range int, sets binary, grams binary, counts binary"
     )
     return counted.groupBy("range").applyInArrow(
         _select(percent), "set_key bigint, size bigint, grams array<bigint>, counts array<int>"
@@ -288,7 +328,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     """
     keys = stored(gram_set_keys(docs, n), "gram-sets")
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = stored(shared_grams(docs, n, percent, int(total // TASK_GRAMS) + 1), "shared-grams")
+    sets = stored(shared_grams(docs, n, percent, int(total)), "shared-grams")
     blocks = _blocks(sets, percent).join(sets.select("set_key", "size", "grams"), "set_key")
     links = blocks.groupBy("block", "part", "other").applyInArrow(_link_block(percent), "src bigint, dst bigint")
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component")

@@ -6,10 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adlens.llm import ngram_join
 from adlens.llm.ngram_join import near_duplicates, similar_pairs
+from adlens.llm.texts import utf8
+from adlens.llm.word_hashes import shingle_sets
 
 
 def _grams(text, n=5):
@@ -60,6 +63,31 @@ def test_components_match_all_pairs(spark, documents, monkeypatch, part_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
 
 
+def test_which_grams_are_called_common_changes_no_link(spark, documents, monkeypatch):
+    rows = _rows()
+    grams = np.unique(np.concatenate(shingle_sets(*utf8(pa.array([t or "" for _, t in rows])), 5)))
+    monkeypatch.setattr(ngram_join, "common_grams", lambda *_: grams[::3])
+    monkeypatch.setattr(ngram_join, "TASK_GRAMS", 9000)
+    got = near_duplicates(documents(rows).repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
+
+
+def test_a_passage_of_a_third_of_all_texts_is_spread(spark, documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TASK_GRAMS", 3000)
+    rnd = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = [" ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(900)]
+    docs = documents([(i, t + " " + passage if i % 3 == 0 else t) for i, t in enumerate(texts)]).coalesce(1)
+    total = 900 * 46 + 300 * 20
+    buckets = total // 3000 + 1
+    common = ngram_join.common_grams(docs, 5, total, buckets)
+    assert set(common) == set(shingle_sets(*utf8(pa.array([passage])), 5)[0])
+    sizes = {}
+    for row in ngram_join._dealt_grams(docs, 5, buckets, common).collect():
+        sizes[row.bucket] = sizes.get(row.bucket, 0) + len(row.grams) // 8
+    assert max(sizes.values()) < 1.2 * total / buckets
+
+
 def test_tree_walk_finds_every_pair():
     rnd = np.random.default_rng(1)
     for _ in range(60):

@@ -25,6 +25,11 @@ SELECT provincename, cityname, {FUNNEL_MEASURES_SQL}
 FROM ad_events GROUP BY provincename, cityname
 """
 
+FUNNEL_BY_KEYS_SQL = f"""
+SELECT provincename, ispname, networkmannername, {FUNNEL_MEASURES_SQL}
+FROM ad_events GROUP BY provincename, ispname, networkmannername
+"""
+
 FUNNEL_BY_CARRIER_SQL = f"SELECT ispname, {FUNNEL_MEASURES_SQL} FROM ad_events GROUP BY ispname"
 
 FUNNEL_BY_NETWORK_SQL = f"SELECT networkmannername, {FUNNEL_MEASURES_SQL} FROM ad_events GROUP BY networkmannername"

@@ -13,7 +13,6 @@ hexadecimal characters is decoded and must prove to be key material:
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -32,8 +31,15 @@ _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{8,}")
-# DER and OpenSSH keys begin with these characters in base64; lines of one key may be broken.
-_BASE64_KEY = re.compile(r"(?:MI[A-P]|M[CDEFGH]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+# DER and OpenSSH keys begin with these characters in base64.
+_BASE64_KEY = re.compile(r"(?:MI[A-P]|M[CDEFGH]|b3BlbnNzaC1rZXkt)(?=(?:[A-Za-z0-9+]|\\?/){24})")
+_BASE64_RUN = re.compile(r"[A-Za-z0-9+/]+")
+# What may stand within a key: line breaks, escaped ones too, indentation, comment marks, the quotes and
+# operators that join string literals, and the backslash of an escaped slash.
+_BASE64_BREAK = re.compile(r"""(?:["']\s*\+\s*["']|\\+[nr]|(?<=\s)//+[ \t]+|[\s"'\\,.;#*>|])+""")
+_PADDING = re.compile("={0,2}")
+# What is left of a key that is cut off: its full lines and a last one.
+_CUT_KEY = re.compile(r"[A-Za-z0-9+/]+(?:(?:\\+[nr]|\s)+[A-Za-z0-9+/]{24,})*(?:(?:\\+[nr]|\r?\n)+[ \t]*[A-Za-z0-9+/]+)?={0,2}")
 _HEX_KEY = re.compile(r"(?i)(?<![0-9a-f])30(?:8[12]|[2-7][0-9a-f])(?:[0-9a-f]{2}){20,}(?![0-9a-f])")
 
 
@@ -89,11 +95,60 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict) and len(signature) >= 8
 
 
-def _decoded(text: str) -> bytes:
-    try:
-        return base64.b64decode("".join(text.split()), validate=True)
-    except binascii.Error:
-        return b""
+def _fields_end(data: bytes, at: int, n: int) -> int:
+    """Where ``n`` length-prefixed fields from ``at`` on end, or as much of them as ``data`` tells about."""
+    for _ in range(n):
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _key_size(data: bytes) -> int:
+    """Bytes that the key at the front of ``data`` takes, or as many as ``data`` tells about; 0 if it is none."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = _fields_end(data, 15, 3)
+        if at + 4 > len(data):
+            return at + 4
+        keys = int.from_bytes(data[at : at + 4], "big")
+        return _fields_end(data, at + 4, keys + 1) if 1 <= keys <= 16 else 0  # public keys, and a part with the private ones
+    more = data[1] & 127 if data[1] > 127 else 0
+    # Each kind in DER begins with a version number of one byte.
+    if data[0] != 0x30 or data[1] == 128 or more > 4 or data[2 + more : 4 + more] != b"\2\1":
+        return 0
+    return 2 + more + (int.from_bytes(data[2 : 2 + more], "big") if more else data[1])
+
+
+def _decoded(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """``size`` bytes of base64 from ``start`` on, across breaks, and where they end; fewer if the digits end before."""
+    runs, left, at, end = [], -(-size * 4 // 3), start, start
+    while left and (run := _BASE64_RUN.match(text, at, at + left)):
+        runs.append(run[0])
+        left -= len(run[0])
+        at = end = run.end()
+        if left and (gap := _BASE64_BREAK.match(text, at)):
+            at = gap.end()
+    digits = "".join(runs)
+    return base64.b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")[:size], end
+
+
+def base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Where private keys in base64 begin and end. Their own lengths tell the end, whatever follows."""
+    at = 0
+    while found := _BASE64_KEY.search(text, at):
+        start = found.start()
+        at = start + 1
+        data, end = _decoded(text, start, 18)
+        known = 0
+        while known < len(data) < (size := _key_size(data)) <= len(text) - start:
+            known = len(data)
+            data, end = _decoded(text, start, size)
+        if len(data) < size:  # only OpenSSH keys prove themselves by their first part
+            end = _CUT_KEY.match(text, start).end()
+            data = _decoded(text[:end], start, end - start)[0]
+        if size and is_private_key(data[:size]):
+            at = _PADDING.match(text, end).end()
+            yield start, at
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -101,7 +156,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    spans += [("key", *m.span()) for m in _BASE64_KEY.finditer(text) if is_private_key(_decoded(m[0]))]
+    spans += [("key", *span) for span in base64_keys(text)]
     spans += [("key", *m.span()) for m in _HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     if "ey" in text:  # how '{"' begins in base64
         spans += [("token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]

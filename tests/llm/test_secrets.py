@@ -74,3 +74,35 @@ def test_every_row(spark, documents):
     assert got[2].base_sha256 == got[3].base_sha256 == hashlib.sha256(b"").hexdigest()
     assert got[4].n_token == 1 and got[None].n_assign == 1
     assert secret_spans(documents([])).collect() == []
+
+
+def _keys(text: str) -> list[str]:
+    return [text[a:b] for k, a, b in find_secrets(text) if k == "key"]
+
+
+def test_keys_across_breaks():
+    """Private keys as files of other kinds hold them; the keys are made up."""
+    whole_ssh = SSH[:-60] + b"\0\0\0\x33" + b"\x5a" * 51 + b"\0\0\0\x90" + b"\xff" * 144
+    for data in (RSA, whole_ssh, _der(0x30, b"".join(_der(2, n) for n in [*NUMBERS[:-1], b"\x55" * 63]))):
+        lines = base64.encodebytes(data).decode().split()
+        pem = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"
+        forms = [json.dumps({"private_key": pem}), json.dumps({"k": json.dumps(pem.replace("\n", "\r\n"))}), pem.replace("\n", "\n    ")]
+        forms += [pem.replace("\n", "\n# "), pem.replace("\n", "\n// "), pem.replace("\n", '\\n" +\n  "'), json.dumps(pem).replace("/", "\\/")]
+        for text in forms:
+            (found,) = _keys(text)
+            found = found.replace("\\/", "/")
+            assert found.startswith(lines[0]) and found.endswith(lines[-1])
+
+
+def test_keys_end_by_their_own_lengths():
+    """A short padded last line, and text right after a key without padding; the keys are made up."""
+    for size in range(60, 65):
+        data = _der(0x30, b"".join(_der(2, n) for n in [*NUMBERS[:-1], b"\x55" * size]))
+        text = base64.b64encode(data).decode()
+        for width in (64, len(text.rstrip("=")) - 2):
+            wrapped = "\n".join(text[i : i + width] for i in range(0, len(text), width))
+            assert _keys(wrapped + "\n") == [wrapped]
+            bare = wrapped.rstrip("=\n")
+            assert _keys(bare + "\nwords that follow\n" + bare + "\n") == [bare, bare]
+    cut = base64.b64encode(SSH[:-60] + b"\0\0\0\x33" + b"\x5a" * 30).decode()
+    assert _keys(cut + " and more") == [cut]

@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    """Every document's token ids and their place in the training sequences."""
+    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

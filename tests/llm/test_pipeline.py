@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from adlens.llm.packing import sequences
 
 
 def test_stages_keep_the_columns_and_drop_copies(spark, odd_dir):
@@ -21,3 +22,6 @@ def test_run_packs_everything_that_is_left(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     fill = packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "avg"}).first()[0]
     assert packed.count() > 50 and 1800 < fill <= 2048
+    assert packed.where("ids IS NULL OR size(ids) <> length").count() == 0
+    (longest,) = sequences(packed).selectExpr("max(size(ids))").first()
+    assert longest <= 2048

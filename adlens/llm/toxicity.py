@@ -8,14 +8,15 @@ The field learns from these labelled words. The forward-backward algorithm then
 gives each word of any text its probability of being toxic; the odds of all its
 words make a document's score, and words above one half are its spans.
 
-Chains run over stretches of ``CHAIN`` words, a line of long prose, so that one
-NumPy step handles the same place of thousands of chains. All words of all texts
-are in some chain.
+A text's chain is handled in stretches of ``CHAIN`` words, a line of long prose,
+so that one NumPy step handles the same place of thousands of stretches. What the
+words of one stretch say about the next is passed on until nothing changes, so
+the result is that of one chain over the whole text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,45 +61,67 @@ class Field(NamedTuple):
 
 
 def _chains(first: np.ndarray) -> np.ndarray:
-    """Word numbers by place and chain, -1 where a chain has ended; no chain spans two texts."""
+    """Word numbers by place and stretch, -1 where a stretch has ended; none spans two texts.
+
+    The first row holds the word before each stretch, -1 at the start of a text.
+    """
     sizes = np.diff(first)
     n = -(-sizes // CHAIN)
     text = np.repeat(np.arange(len(sizes)), n)
     begin = first[text] + CHAIN * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
-    places = begin + np.arange(CHAIN)[:, None]
-    return np.where(places < first[text + 1], places, -1)
+    places = begin + np.arange(-1, CHAIN)[:, None]
+    return np.where((places >= first[text]) & (places < first[text + 1]), places, -1)
 
 
 def marginals(emissions: np.ndarray, chains: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each word being toxic, and the probability of a toxic pair ending at it.
 
     Messages are log-odds, so long chains can't underflow. Places past a
-    chain's end are neutral.
+    text's end are neutral.
     """
     after_clean, after_toxic = chain
     here = np.where(chains >= 0, emissions[chains] if len(emissions) else 0.0, 0.0)
-    steps, width = chains.shape
-    forward, backward = np.zeros((steps, width)), np.zeros((steps, width))
-    message = np.full(width, after_clean)
-    forward[0] = message + here[0]
-    for t in range(1, steps):
+    goes_on = chains[0] >= 0  # from the stretch before
+    # Infinite where no message has come yet. The word before a text counts as clean.
+    forward, backward = np.full(chains.shape, -np.inf), np.full(chains.shape, np.inf)
+    backward[-1] = 0.0
+
+    def from_left(t: int) -> np.ndarray:
         # log P(toxic, so far) - log P(clean, so far), summed over the word before
         f = forward[t - 1]
-        forward[t] = np.logaddexp(after_clean, f + after_toxic) - np.logaddexp(0.0, f) + here[t]
-    for t in range(steps - 2, -1, -1):
+        return np.logaddexp(after_clean, f + after_toxic) - np.logaddexp(0.0, f) + here[t]
+
+    def from_right(t: int) -> np.ndarray:
         b = backward[t + 1] + here[t + 1]
         found = np.logaddexp(0.0, after_toxic + b) - np.logaddexp(0.0, after_clean + b)
-        backward[t] = np.where(chains[t + 1] >= 0, found, 0.0)
-    odds = forward + backward
-    pair = np.zeros((steps, width))
+        return np.where(chains[t + 1] >= 0, found, 0.0)
+
+    places = range(1, len(chains))
+    while _pass_on(forward, places, from_left):
+        forward[0] = np.where(goes_on, np.roll(forward[-1], 1), -np.inf)
+    places = range(len(chains) - 2, -1, -1)
+    while _pass_on(backward, places, from_right):
+        backward[-1] = np.where(np.roll(goes_on, -1), np.roll(backward[0], -1), 0.0)
+    odds = forward[1:] + backward[1:]
     # P(toxic, toxic) = P(this toxic) * P(the one before toxic | this toxic and all before)
-    pair[1:] = _sigmoid(odds[1:]) * _sigmoid(forward[:-1] + after_toxic - after_clean)
-    inside = chains >= 0
+    pair = _sigmoid(odds) * _sigmoid(forward[:-1] + after_toxic - after_clean)
+    inside = chains[1:] >= 0
     out, pairs = np.zeros(len(emissions)), np.zeros(len(emissions))
-    out[chains[inside]], pairs[chains[inside]] = odds[inside], pair[inside]
+    out[chains[1:][inside]], pairs[chains[1:][inside]] = odds[inside], pair[inside]
     return out, pairs
 
 
+def _pass_on(messages: np.ndarray, places: range, message: Callable[[int], np.ndarray]) -> bool:
+    """Renews the messages place by place until they stay as they were; True if the last one changed."""
+    for t in places:
+        new = message(t)
+        same = np.abs(new - messages[t]).max(initial=0.0) < 1e-9
+        messages[t] = new
+        if same:
+            return False
+    return True
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 

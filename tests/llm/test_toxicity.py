@@ -28,6 +28,25 @@ def test_marginals_match_summing_over_all_taggings():
         assert np.allclose(pairs[a:b], both / total)
 
 
+def test_long_texts_are_one_chain():
+    rnd = np.random.default_rng(4)
+    first = np.array([0, 128, 128, 700, 703])
+    emissions, chain = rnd.normal(size=703), np.array([-3.0, 2.5])
+    odds, pairs = marginals(emissions, _chains(first), chain)
+    for a, b in ((0, 128), (128, 700), (700, 703)):
+        # step[i][j]: weight of tag j after tag i
+        steps = [np.array([[1, np.exp(e + chain[0])], [1, np.exp(e + chain[1])]]) for e in emissions[a:b]]
+        left, right = [np.array([1.0, 0.0])], [np.ones(2)]
+        for s in steps:
+            left.append(left[-1] @ s / (left[-1] @ s).sum())
+        for s in reversed(steps[1:]):
+            right.append(s @ right[-1] / (s @ right[-1]).sum())
+        right.reverse()
+        joint = [x[:, None] * s * y for x, s, y in zip(left, steps, right)]
+        assert np.allclose(odds[a:b], [np.log(j[:, 1].sum() / j[:, 0].sum()) for j in joint])
+        assert np.allclose(pairs[a:b], [j[1, 1] / j.sum() for j in joint])
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     rows = toxicity_scores(docs, labels).where("held_out").join(labels, "doc_id").join(docs, "doc_id").collect()

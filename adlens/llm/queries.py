@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.llm import (
-    embedding_dedup, exact_dedup, licenses, mixing, ngram_join, packing, quality, secrets, token_counts, toxicity,
+    chat, embedding_dedup, exact_dedup, licenses, merkle, mixing, ngram_join, packing, phrases, quality, secrets,
+    token_counts, toxicity,
 )
 from adlens.llm.tokenizing import tokenizer_file
 from adlens.sources.tables import read_table
@@ -60,3 +61,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, confirmed by their structure where they have one."""
     return secrets.secret_spans(read_table(spark, data_dir, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text of every conversation, in segments that say what to learn from."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest and the way from it to the root digest of the whole table."""
+    return merkle.document_manifest(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))

@@ -7,21 +7,24 @@ NumPy runs here; Spark deals out the texts.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 U = np.uint64
 
 
-def _mask(codes: list[int]) -> np.ndarray:
+def byte_mask(codes: list[int]) -> np.ndarray:
+    """Which of the 256 byte values are among ``codes``."""
     out = np.zeros(256, bool)
     out[codes] = True
     return out
 
 
 #: Bytes that end a word: the six ASCII white-space characters.
-SPACES = _mask([9, 10, 11, 12, 13, 32])
+SPACES = byte_mask([9, 10, 11, 12, 13, 32])
 #: Bytes that end a word made of letters: all of ASCII but its letters.
-NOT_LETTERS = _mask([b for b in range(128) if not chr(b).isalpha()])
+NOT_LETTERS = byte_mask([b for b in range(128) if not chr(b).isalpha()])
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -36,15 +39,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * U(0xD1342543DE82EF95))
+@lru_cache
+def _byte_values(seed: int) -> np.ndarray:
+    values = mix(np.arange(1 + 256 * seed, 257 + 256 * seed, dtype=np.uint64) * U(0xD1342543DE82EF95))
     values[65:91] = values[97:123]  # A-Z count as a-z
     return values
 
 
-_VALUES = _byte_values()
-
-
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.ones(max(n, 1), np.uint64)
     done, factor = 1, base
@@ -58,10 +59,10 @@ class Words:
     """The words of a batch: where they begin and end, and whose they are.
 
     ``first[i]`` is the number of words before text ``i``; ASCII upper case
-    counts as lower case.
+    counts as lower case. Another ``seed`` gives other hashes.
     """
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray, separators: np.ndarray = SPACES):
+    def __init__(self, data: np.ndarray, ends: np.ndarray, separators: np.ndarray = SPACES, seed: int = 0):
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = ~separators[data]
         begins = inside.copy()
@@ -75,7 +76,7 @@ class Words:
         self.stop = np.flatnonzero(stops)
         self.first = np.searchsorted(self.start, ends)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * _powers(len(data), _BASE), out=self._sums[1:])
+        np.cumsum(_byte_values(seed)[data] * _powers(len(data), _BASE), out=self._sums[1:])
         self._shift = _powers(len(data) + 1, _INVERSE)[self.start]
 
     def hashes(self, letters: int | None = None) -> np.ndarray:

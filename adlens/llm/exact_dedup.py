@@ -79,8 +79,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, and of each group of equal texts only the row that stays."""
+    """``docs`` with all its columns, and of each group of equal texts only the row that stays.
+
+    Which texts are equal and which row stays is as in ``exact_duplicates``: all
+    null and empty texts are one group, a row without an id stays only if no copy
+    has one, and of repeated rows one stays. An empty table stays empty.
+    """
     rows = with_row_key(docs)
-    text = F.coalesce("text", F.lit("")).alias("text")
-    dropped = _grouped(rows.select(F.col(ROW_KEY).alias("row"), "doc_id", text)).where("NOT kept")
-    return rows.join(dropped.select(F.col("row").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*docs.columns)
+    text = F.coalesce("kept.text", F.lit("")).alias("text")
+    dropped = _grouped(rows.select(F.col(ROW_KEY).alias("row"), "kept.doc_id", text)).where("NOT kept")
+    return rows.join(dropped.select(F.col("row").alias(ROW_KEY)), ROW_KEY, "left_anti").select("kept.*")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import stored
-from adlens.llm.texts import by_size, id_and_text, utf8
+from adlens.llm.texts import by_size, columns_of, id_and_text, utf8
 from adlens.llm.training_rows import held_out, training_labels
 from adlens.llm.word_hashes import Words
 
@@ -129,4 +129,4 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
     Repeated ids stay or go by their best text; rows without an id stay.
     """
     scores = quality_scores(docs, labels, threshold).groupBy("doc_id").agg(F.max("predicted").alias("predicted"))
-    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(*columns_of(docs))

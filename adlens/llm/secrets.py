@@ -30,7 +30,8 @@ KINDS = ("assign", "access", "hex", "key", "token")
 _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_SIGNED = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{8,}")
+# Begins where a run of such characters does and never goes back, so a long run is read once.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]{8,}+")
 # DER and OpenSSH keys begin with these characters in base64.
 _BASE64_KEY = re.compile(r"(?:MI[A-P]|M[CDEFGH]|b3BlbnNzaC1rZXkt)(?=(?:[A-Za-z0-9+]|\\?/){24})")
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/]+")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import stored
@@ -21,20 +21,26 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs``, for a select that takes names with dots as they are."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 #: Name of the column that ``with_row_key`` adds.
 ROW_KEY = "__row_key"
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with the place of each row in its files, a key that survives recomputation.
+    """All columns of ``docs`` in one, ``kept``, and the place of each row in its files, a key that survives recomputation.
 
     Rows that don't come straight from files are written to some first.
     """
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
-        return docs.select("*", place.alias(ROW_KEY))
+        return docs.select(F.struct(*columns_of(docs)).alias("kept"), place.alias(ROW_KEY))
     except AnalysisException:
-        return stored(docs, "documents").select("*", place.alias(ROW_KEY))
+        docs = stored(docs, "documents")
+        return docs.select(F.struct(*columns_of(docs)).alias("kept"), place.alias(ROW_KEY))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,46 @@ def test_which_grams_are_called_common_changes_no_link(spark, documents, monkeyp
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
 
 
+def test_many_ranges_are_dealt_in_rounds(spark, documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TASK_GRAMS", 300)
+    monkeypatch.setattr(ngram_join, "MOST_RANGES", 6)
+    rows = _rows()
+    assert len(ngram_join._steps(len(rows) * 20 // 300)) > 1
+    got = near_duplicates(documents(rows).repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
+
+
+def test_sets_that_share_a_key_are_told_apart(spark, documents, monkeypatch):
+    rows = _rows()
+    some = [ngram_join._set_key(s) for s in shingle_sets(*utf8(pa.array([t or "" for _, t in rows])), 5)[::3] if len(s)]
+    monkeypatch.setattr(ngram_join, "clashing_keys", lambda _: frozenset(some))
+    got = near_duplicates(documents(rows).repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
+    keys = spark.createDataFrame([(1, 5), (1, 5), (2, 6), (2, 7)], "set_key bigint, check bigint")
+    monkeypatch.undo()
+    assert ngram_join.clashing_keys(keys) == {2}
+
+
+def test_a_group_of_near_copies_costs_in_proportion(spark, documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_SETS", 50)
+    rnd = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    compared = []
+    for copies in (400, 800):
+        rows = []
+        for i in range(copies):
+            text = list(base)
+            text[rnd.randrange(80)] = f"x{i}"
+            rows.append((i, " ".join(text)))
+        sent = []
+        monkeypatch.setattr(ngram_join, "_links", lambda tasks, *rest, of=ngram_join._links: (sent.append(tasks.count()), of(tasks, *rest))[1])
+        assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
+        monkeypatch.undo()
+        monkeypatch.setattr(ngram_join, "PART_SETS", 50)
+        compared.append(sum(sent))
+    assert compared[1] < 2.3 * compared[0]
+
+
 def test_a_passage_of_a_third_of_all_texts_is_spread(spark, documents, monkeypatch):
     monkeypatch.setattr(ngram_join, "TASK_GRAMS", 3000)
     rnd = random.Random(3)
@@ -84,7 +124,7 @@ def test_a_passage_of_a_third_of_all_texts_is_spread(spark, documents, monkeypat
     assert set(common) == set(shingle_sets(*utf8(pa.array([passage])), 5)[0])
     sizes = {}
     for row in ngram_join._dealt_grams(docs, 5, buckets, common).collect():
-        sizes[row.bucket] = sizes.get(row.bucket, 0) + len(row.grams) // 8
+        sizes[row.range] = sizes.get(row.range, 0) + len(row.grams) // 8
     assert max(sizes.values()) < 1.2 * total / buckets
 
 

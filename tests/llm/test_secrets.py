@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import time
 import re
 
 from hypothesis import given, settings
@@ -106,3 +107,10 @@ def test_keys_end_by_their_own_lengths():
             assert _keys(bare + "\nwords that follow\n" + bare + "\n") == [bare, bare]
     cut = base64.b64encode(SSH[:-60] + b"\0\0\0\x33" + b"\x5a" * 30).decode()
     assert _keys(cut + " and more") == [cut]
+
+
+def test_long_runs_are_read_once():
+    text = "ey" + "0123456789abcdef" * 65536 + " ey-" + "Z_" * 500_000
+    begin = time.process_time()
+    assert [k for k, _, _ in find_secrets(text)] == ["hex"]
+    assert time.process_time() - begin < 3

@@ -33,13 +33,24 @@ def test_links_match_all_cosines(spark, monkeypatch, part):
         assert got[i + 7].kept == (got[i + 7].component_id == i + 7)
 
 
-def test_decoding_lists_every_direction_over_the_edge():
+def test_decoding_lists_the_nearest_directions():
     x = np.random.default_rng(2).normal(size=(50, 9))
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
     codes = half_codes(9, 12)
-    row, found = passed_filters(x, codes, 0.4)
     every = (x @ codes[0]) @ (codes[1][0][:, None] + codes[1][1][None]).reshape(-1, 9).T
-    assert set(zip(row.tolist(), found.tolist())) == set(zip(*(i.tolist() for i in np.nonzero(every >= 0.4))))
+    for n in (1, 20, 40):
+        assert (passed_filters(x, codes, n) == np.sort(np.argsort(-every, axis=1)[:, :n], axis=1)).all()
+
+
+def test_recall_with_the_code_of_a_very_large_table():
+    """Pairs at the threshold share a filter even among a hundred million directions."""
+    rnd = np.random.default_rng(6)
+    a, b = rnd.normal(size=(2, 600, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    codes = half_codes(64, 10_000)
+    shared = [len(np.intersect1d(f, g)) > 0 for f, g in zip(passed_filters(a, codes), passed_filters(b, codes))]
+    assert np.mean(shared) > 0.95
 
 
 def test_odd_vectors(spark):

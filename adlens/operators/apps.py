@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import funnel as FN
+from adlens.functions.text import not_blank
+from adlens.operators.identity import with_user_key
 from adlens.sources.app_catalog import catalog_pairs, resolve_duplicates
 
 
@@ -53,3 +55,18 @@ def funnel_by_app(events: DataFrame, catalog: DataFrame) -> DataFrame:
     partial = events.groupBy("appname", "appid").agg(*FN.partial_aggs())
     named = fill_app_names(partial, resolve_duplicates(catalog_pairs(catalog)))
     return named.groupBy("appname").agg(*FN.merge_aggs()).select("appname", *FN.finish_columns())
+
+
+def device_app_interest(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(user_key, appname, tag, events)``: the apps each device used, as ``APP`` tags for segments.
+
+    Events are counted per (device, name, app id) before the dictionary fills
+    missing names. Events whose app has no name, or a blank one, give nothing.
+    """
+    counts = with_user_key(events).groupBy("user_key", "appname", "appid").agg(F.count(F.lit(1)).alias("n"))
+    names = resolve_duplicates(catalog_pairs(catalog)).select(F.col("app_key").alias("appid"), F.col("appname").alias("listed"))
+    name = F.coalesce(F.nullif(F.col("appname"), F.lit("")), F.col("listed"))
+    named = counts.join(names, "appid", "left").select("user_key", name.alias("appname"), "n").where(not_blank("appname"))
+    return named.groupBy("user_key", "appname").agg(F.sum("n").alias("events")).select(
+        "user_key", "appname", F.concat(F.lit("APP"), "appname").alias("tag"), "events"
+    )

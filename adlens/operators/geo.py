@@ -18,6 +18,8 @@ from adlens.functions.identity import has_device_id
 from adlens.sources.geo_responses import latest_per_coordinate, successful_coordinates, with_areas
 
 BUSINESS_TAG_PREFIX = "BA"
+# What stands before a number in JSON text, strings included, and the number itself.
+_NUMBERS = r'''\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
 CACHE_SCHEMA = "lng double, lat double, fetched_at timestamp_ntz, body string, areas string"
 
 
@@ -55,8 +57,10 @@ def geo_cache(responses: DataFrame, previous_cache: DataFrame | None = None) ->
     return with_areas(latest).select("lng", "lat", "fetched_at", "body", "areas")
 
 
-def _area_list() -> "F.Column":
-    return F.array_distinct(F.filter(F.split(F.col("areas"), ";", -1), lambda a: a != F.lit("")))
+def coordinate_areas(responses: DataFrame) -> DataFrame:
+    """``(lng, lat, areas)``: the distinct business areas of each looked-up coordinate, one row each."""
+    areas = F.array_distinct(F.filter(F.split(F.col("areas"), ";", -1), lambda a: a != F.lit("")))
+    return with_areas(latest_per_coordinate(responses)).select("lng", "lat", areas.alias("areas"))
 
 
 def _device_areas(events: DataFrame, responses: DataFrame) -> DataFrame:
@@ -71,10 +75,9 @@ def _device_areas(events: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy("user_key", "lng", "lat")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    cache = with_areas(latest_per_coordinate(responses)).select("lng", "lat", "areas")
-    matched = per_place.join(cache, ["lng", "lat"])
+    matched = per_place.join(coordinate_areas(responses), ["lng", "lat"])
     return (
-        matched.select("user_key", "n", F.explode(_area_list()).alias("area"))
+        matched.select("user_key", "n", F.explode("areas").alias("area"))
         .groupBy("user_key", "area")
         .agg(F.sum("n").cast("bigint").alias("events"))
     )
@@ -103,9 +106,12 @@ def geo_lookup_backlog(events: DataFrame, responses: DataFrame) -> DataFrame:
 def json_path_extract(responses: DataFrame, path: str = "result.business") -> DataFrame:
     """The value at ``path`` of each unwrapped-JSON body.
 
-    Strings come back as is, numbers and booleans as their JSON text, objects
-    and arrays as compact JSON; invalid JSON (including wrapped bodies), a
-    JSON null or a missing path gives null. Each body is parsed once.
+    Strings come back as is, numbers and booleans as the text that the body has,
+    objects and arrays as compact JSON; invalid JSON (including wrapped bodies), a
+    JSON null or a missing path gives null.
     """
-    value = R.as_text(R.vget(R.parse(F.col("body")), "$." + path))
-    return responses.select("lng", "lat", value.alias("value"))
+    value = R.vget(R.parse(F.col("body")), "$." + path)
+    # A VARIANT keeps a number's value but not how it was written, so numbers are read as strings.
+    written = R.vget(R.parse(F.regexp_replace("body", _NUMBERS, '$1"$2"')), "$." + path, "string")
+    text = F.when(R.is_json_number(value), written).otherwise(R.as_text(value))
+    return responses.select("lng", "lat", text.alias("value"))

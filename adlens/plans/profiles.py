@@ -125,7 +125,7 @@ def _store(spark: SparkSession, data_dir: str) -> PS.ProfileStore:
 def _append(store: PS.ProfileStore, profiles: DataFrame, version: int) -> DataFrame:
     """Stores long-form profiles as family fff, and reads them back in long form."""
     store.append(PR.nest_profiles(profiles), version, PS.DEFAULT_FAMILY)
-    return PS.latest_weights(store.versions_between(version - 1, version + 1)).select("user_key", "tag", "weight")
+    return PS.latest_weights(store.written_rows().where(F.col("version") == version)).select("user_key", "tag", "weight")
 
 
 def profile_build_store(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.config import lasting_dir
 from adlens.operators import geo as GEO
 from adlens.operators import poi as POI
-from adlens.sources.numbered import last_number, read_if_there
-from adlens.sources.tables import read_table
+from adlens.sources.tables import read_if_there, read_table
+
+#: Lets JSON bodies repeat a key, of which the last value counts; otherwise such a body is malformed.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _poi(spark: SparkSession, data_dir: str) -> DataFrame:
+    spark.conf.set(REPEATED_KEYS_CONF, True)
     return read_table(spark, data_dir, "poi_responses")
 
 
 def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    spark.conf.set(REPEATED_KEYS_CONF, True)
     return read_table(spark, data_dir, "geo_responses")
 
 
@@ -72,15 +75,13 @@ def geo_cache_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     the last one, of which newer responses replace the older entries.
     """
     root = lasting_dir(spark, "geo_cache")
-
-    def edition(n: int) -> DataFrame | None:
-        rows = read_if_there(spark, f"{root}/edition={n}", GEO.CACHE_SCHEMA)
-        return None if rows is None or rows.isEmpty() else rows  # an interrupted write left no rows
-
-    last = last_number(lambda n: edition(n) is not None)
-    new = f"{root}/edition={last + 1}/attempt={uuid.uuid4().hex}"
-    GEO.geo_cache(_geo(spark, data_dir), edition(last)).write.parquet(new)
-    return spark.read.schema(GEO.CACHE_SCHEMA).parquet(new).select("lng", "lat", "fetched_at", "areas")
+    rows = read_if_there(spark, root, f"{GEO.CACHE_SCHEMA}, edition int")
+    last = rows.agg(F.max("edition")).first()[0] if rows else None
+    previous = rows.where(F.col("edition") == last).drop("edition") if last else None
+    new = (last or 0) + 1
+    GEO.geo_cache(_geo(spark, data_dir), previous).withColumn("edition", F.lit(new)).write.mode("append").partitionBy("edition").parquet(root)
+    written = read_if_there(spark, root, f"{GEO.CACHE_SCHEMA}, edition int").where(F.col("edition") == new)
+    return written.select("lng", "lat", "fetched_at", "areas")
 
 
 def valid_event_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 With ``adlens.state.dir`` set, each job keeps its checkpoint and output there:
 its next run reads only the files that arrived since and carries the totals on.
-Without it, every run starts anew. Outputs are append-only and compacted into
-snapshots every 16 batches, so reading the current view stays cheap however
-long a job has run.
+Without it, every run starts anew.
 """
 
 from __future__ import annotations
@@ -12,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.sources.numbered import read_if_there
 from adlens.sources.profile_store import ProfileStore
-from adlens.sources.tables import read_table, table_path
+from adlens.sources.tables import read_if_there, read_table, table_path
 from adlens.streaming import jobs as SJ
 
 
@@ -46,6 +43,21 @@ def stream_poi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks matched to the impressions they followed, with the delay, while both stream in."""
+    return SJ.stream_click_attribution(
+        spark, table_path(data_dir, "ad_events"), SJ.StreamPaths.of_job(spark, "stream_click_attribution")
+    )
+
+
+def stream_business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area tags per device, kept current as events arrive."""
+    return SJ.stream_business_area_tags(
+        spark, table_path(data_dir, "ad_events"), read_table(spark, data_dir, "geo_responses"),
+        SJ.StreamPaths.of_job(spark, "stream_business_area_tags"),
+    )
+
+
 def _first_version(spark: SparkSession, path: str, store: ProfileStore) -> int:
     """The store's highest version when the stream first ran, kept at ``path``: a restart must find its own versions."""
     known = read_if_there(spark, path, "version bigint")

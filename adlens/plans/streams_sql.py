@@ -8,7 +8,7 @@ micro-batches and however often the job restarted.
 from adlens.plans.funnel_sql import FUNNEL_BY_REGION_SQL, FUNNEL_MEASURES_SQL
 from adlens.plans.identity_sql import REQUEST_TIME_SQL, USER_KEY_SQL
 from adlens.plans.profiles_sql import USER_PROFILES_SQL
-from adlens.plans.responses_sql import POI_REPORT_SQL
+from adlens.plans.responses_sql import BUSINESS_AREA_TAGGING_SQL, POI_REPORT_SQL
 
 STREAM_FUNNEL_BY_REGION_SQL = FUNNEL_BY_REGION_SQL
 
@@ -26,3 +26,13 @@ WHERE user_key IS NOT NULL GROUP BY user_key
 STREAM_POI_REPORT_SQL = POI_REPORT_SQL
 
 STREAM_PROFILE_UPSERT_SQL = USER_PROFILES_SQL
+
+STREAM_BUSINESS_AREA_TAGS_SQL = BUSINESS_AREA_TAGGING_SQL
+
+STREAM_CLICK_ATTRIBUTION_SQL = f"""
+SELECT sessionid, count(*) FILTER (requestmode = 2) > 0 AS has_impression,
+       min(ts) FILTER (requestmode = 2) AS shown_at, min(ts) FILTER (requestmode = 3) AS clicked_at,
+       date_diff('second', min(ts) FILTER (requestmode = 2), min(ts) FILTER (requestmode = 3)) AS delay_seconds
+FROM (SELECT *, {REQUEST_TIME_SQL} AS ts FROM ad_events) WHERE requestmode IN (2, 3) AND iseffective = 1
+GROUP BY sessionid HAVING count(*) FILTER (requestmode = 3) > 0
+"""

@@ -12,7 +12,8 @@ cluster depends on a few session settings. ``CLUSTER_CONF`` collects them:
   the JVM heap;
 * Parquet output is snappy-compressed;
 * the JVM never compiles a method above 8000 bytes; where whole-stage code
-  would be larger (the 85-column log projection), Spark generates smaller parts.
+  would be larger (the 85-column log projection), Spark generates smaller parts;
+* JSON bodies may repeat a key, of which the last value counts.
 
 ``spark.checkpoint.dir`` must name a folder every executor can reach; the
 builder sets it only when a value is given.
@@ -36,6 +37,7 @@ CLUSTER_CONF: dict[str, str] = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 

@@ -7,27 +7,22 @@ readers take the highest version per user and family. That gives
 last-write-wins updates without rewriting, and lets a reader and a writer
 share a store safely.
 
-A store is a list of folders: zero or more read-only base snapshots plus one
-folder that this store appends to. A folder has one writer at a time: two that
-append at once could pick the same version.
+A store is zero or more read-only tables plus one table, partitioned by version,
+that this store appends to. That one has one writer at a time: two that append at
+once could pick the same version.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.schema import PROFILE_STORE_SCHEMA
-from adlens.sources.numbered import last_number, read_if_there
+from adlens.sources.tables import read_if_there
 
 DEFAULT_FAMILY = "fff"
-# Compacted snapshots live in this folder under the store's write path. Spark
-# skips folders starting with '_' when it lists a table, so readers of the
-# store never see them twice.
-COMPACTED_DIR = "_compacted"
 
 
 class ProfileStore:
@@ -36,81 +31,32 @@ class ProfileStore:
         self.write_path = write_path.rstrip("/")
         self.base_paths = list(base_paths or [])
 
-    def _written_rows(self) -> DataFrame | None:
-        return read_if_there(self.spark, self.write_path, PROFILE_STORE_SCHEMA)
+    def written_rows(self) -> DataFrame:
+        """Rows written through this store (the read-only tables excluded)."""
+        rows = read_if_there(self.spark, self.write_path, PROFILE_STORE_SCHEMA)
+        if rows is None:
+            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
+        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
 
     def rows(self) -> DataFrame:
-        """Every stored row of every version, base snapshots included."""
+        """Every stored row of every version."""
         parts = [self.spark.read.parquet(p).select(*PROFILE_STORE_SCHEMA.fieldNames()) for p in self.base_paths]
-        written = self._written_rows()
-        if written is not None:
-            parts.append(written.select(*PROFILE_STORE_SCHEMA.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, [*parts, self.written_rows()])
 
     def max_version(self) -> int:
         """Highest stored version, 0 for an empty store (a single scalar)."""
-        row = self.rows().agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
+        return int(self.rows().agg(F.max("version")).first()[0] or 0)
 
     def append(self, profiles: DataFrame, version: int, family: str = DEFAULT_FAMILY) -> None:
-        """Writes nested profiles ``(user_key, tags)`` as one new version.
+        """Adds nested profiles ``(user_key, tags)`` as one version.
 
-        Each write goes to a new folder ``commit=<version>/attempt=<id>``;
-        nothing is overwritten or deleted. A retried write of a version holds
-        the same profiles as the first attempt, and readers take the newest
-        version per user and family, so the copies cannot change a result.
+        A write that is repeated adds the same profiles again. Readers take the
+        newest version per user and family, so the copies can't change a result.
         """
-        out = profiles.select(
+        rows = profiles.select(
             "user_key", F.lit(family).alias("family"), "tags", F.lit(version).cast("bigint").alias("version")
         )
-        out.write.parquet(f"{self._version_path(version)}/attempt={uuid.uuid4().hex}")
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.write_path}/commit={version}"
-
-    def last_version_after(self, version: int) -> int:
-        """The last of the versions written one after the other from ``version + 1`` on; ``version`` if none was."""
-        return last_number(
-            lambda v: read_if_there(self.spark, self._version_path(v), PROFILE_STORE_SCHEMA) is not None, version + 1
-        )
-
-    def versions_between(self, after: int, before: int) -> DataFrame:
-        """Rows of the versions written one after the other from ``after + 1`` on and below ``before``.
-
-        Their folders are read by name; the store's other versions are not even listed.
-        """
-        last = min(self.last_version_after(after), before - 1)
-        if last <= after:
-            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
-        paths = [self._version_path(v) for v in range(after + 1, last + 1)]
-        rows = self.spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", self.write_path).parquet(*paths)
-        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
-
-    def snapshot_path(self, upto: int) -> str:
-        return f"{self.write_path}/{COMPACTED_DIR}/upto={upto}"
-
-    def write_snapshot(self, rows: DataFrame, upto: int) -> None:
-        """Saves the newest row per (user, family) of ``rows`` as the snapshot up to ``upto``.
-
-        Like versions, each attempt gets its own folder; retries hold the same rows.
-        """
-        compact(rows).select(*PROFILE_STORE_SCHEMA.fieldNames()).write.parquet(
-            f"{self.snapshot_path(upto)}/attempt={uuid.uuid4().hex}"
-        )
-
-    def snapshot(self, upto: int) -> DataFrame | None:
-        """The snapshot written up to version ``upto``, or None when there is none."""
-        rows = read_if_there(self.spark, self.snapshot_path(upto), PROFILE_STORE_SCHEMA)
-        return None if rows is None else rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
-
-    def written_rows(self) -> DataFrame:
-        """Rows written through this store (base snapshots excluded)."""
-        rows = self._written_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], PROFILE_STORE_SCHEMA)
-        return rows.select(*PROFILE_STORE_SCHEMA.fieldNames())
+        rows.write.mode("append").partitionBy("version").parquet(self.write_path)
 
     def latest(self, family: str = DEFAULT_FAMILY) -> DataFrame:
         """For every user in the store (any family), the tags of its newest row

@@ -1,8 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every streaming job keeps its running state in Spark's state store under a
-checkpoint folder and writes each micro-batch's changed rows to a change log
-(``changelog``). A restarted query resumes from its checkpoint; a replayed
-micro-batch rewrites its own change-log folder instead of adding to it, so
-nothing is lost or counted twice.
+Every streaming job keeps its running totals in Spark's state store under a
+checkpoint folder and writes what each micro-batch changed (``views``). A
+restarted query resumes from its checkpoint, and a replayed micro-batch writes
+the same totals again, so nothing is lost or counted twice.
 """

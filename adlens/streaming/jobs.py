@@ -1,4 +1,4 @@
-"""Streaming jobs: running funnels, new devices, profile upserts and POI counts.
+"""Streaming jobs: running funnels, new devices, clicks, profiles, business areas and POI counts.
 
 Each job reads a folder of Parquet files as a stream, processes what is
 there (``availableNow``) and returns the current view of its output. Given
@@ -9,20 +9,26 @@ totals in the state store carry over.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adlens.config import lasting_dir
+from adlens.config import lasting_dir, stored
 from adlens.functions import funnel as FN
 from adlens.functions.dates import ntz_to_utc_instant, request_time, utc_instant_to_ntz
 from adlens.functions.identity import user_key
+from adlens.operators.geo import BUSINESS_TAG_PREFIX, coordinate_areas, event_coordinates
+from adlens.operators.identity import with_user_key
 from adlens.operators.poi import poi_report_entries
-from adlens.operators.profiles import event_tags, nest_profiles
+from adlens.operators.profiles import event_tags
 from adlens.sources.profile_store import DEFAULT_FAMILY, ProfileStore, latest_weights
-from adlens.streaming.changelog import changelog_writer, current_view, run_until_caught_up
 from adlens.streaming.sources import parquet_stream
+from adlens.streaming.views import batch_writer, last_view, newest_rows, run_until_caught_up
 
 
 @dataclass
@@ -45,16 +51,13 @@ def stream_funnel_by_region(
     """Running province/city funnel over a stream of event files.
 
     The state store keeps the re-addable partial measures per (province,
-    city); each micro-batch logs the groups it changed. No watermark: the
-    number of groups is bounded by the regions, and no row is dropped.
+    city); each micro-batch writes them all. No watermark: the number of groups
+    is bounded by the regions, and no row is dropped.
     """
     events = parquet_stream(spark, source, max_files_per_trigger)
     running = events.groupBy("provincename", "cityname").agg(*FN.partial_aggs())
-    keys = ["provincename", "cityname"]
-    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, keys))
-    run_until_caught_up(writer, paths.checkpoint)
-    view = current_view(spark, paths.output, keys)
-    return view.select("provincename", "cityname", *FN.finish_columns())
+    run_until_caught_up(running.writeStream.outputMode("complete").foreachBatch(batch_writer(paths.output)), paths.checkpoint)
+    return last_view(spark, paths.output).select("provincename", "cityname", *FN.finish_columns())
 
 
 def stream_hourly_funnel(
@@ -77,10 +80,8 @@ def stream_hourly_funnel(
     keyed = running.select(
         utc_instant_to_ntz(F.col("w.start")).alias("hour"), *[c for c in running.columns if c != "w"]
     )
-    writer = keyed.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, ["hour"]))
-    run_until_caught_up(writer, paths.checkpoint)
-    view = current_view(spark, paths.output, ["hour"])
-    return view.select("hour", *FN.finish_columns())
+    run_until_caught_up(keyed.writeStream.outputMode("complete").foreachBatch(batch_writer(paths.output)), paths.checkpoint)
+    return last_view(spark, paths.output).select("hour", *FN.finish_columns())
 
 
 def stream_new_devices(
@@ -109,12 +110,10 @@ def stream_new_devices(
         F.min("ts").alias("first_seen"), F.count(F.lit(1)).alias("events")
     )
     run_until_caught_up(
-        activity.writeStream.outputMode("update").foreachBatch(
-            changelog_writer(f"{paths.output}/activity", ["user_key"])
-        ),
+        activity.writeStream.outputMode("update").foreachBatch(batch_writer(f"{paths.output}/activity")),
         f"{paths.checkpoint}/activity",
     )
-    return current_view(spark, f"{paths.output}/activity", ["user_key"]).select("user_key", "first_seen", "events")
+    return newest_rows(spark, f"{paths.output}/activity", ["user_key"]).select("user_key", "first_seen", "events")
 
 
 def stream_poi_report(
@@ -123,55 +122,71 @@ def stream_poi_report(
     """Running POI counts per business area and type token; malformed bodies skipped."""
     responses = parquet_stream(spark, source, max_files_per_trigger)
     running = poi_report_entries(responses).groupBy("kind", "name").agg(F.count(F.lit(1)).alias("n"))
-    writer = running.writeStream.outputMode("update").foreachBatch(changelog_writer(paths.output, ["kind", "name"]))
-    run_until_caught_up(writer, paths.checkpoint)
-    return current_view(spark, paths.output, ["kind", "name"]).select("kind", "name", "n")
+    run_until_caught_up(running.writeStream.outputMode("complete").foreachBatch(batch_writer(paths.output)), paths.checkpoint)
+    return last_view(spark, paths.output).select("kind", "name", "n")
 
 
-# The profile writer saves a compacted snapshot every this many batches.
-SNAPSHOT_EVERY = 16
+def stream_click_attribution(
+    spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every session that has a click, with the impression it followed and the delay between them.
+
+    Clicks and impressions belong together by ``sessionid``, whichever arrives
+    first and however late. The state store keeps one small row per session:
+    whether it has an impression and a click, and the first time of each. A
+    click without an impression is written at once, and again when its
+    impression arrives. Without a time limit on lateness the state grows with
+    the sessions; RocksDB keeps it on disk.
+    """
+    shown = (F.col("requestmode") == 2) & (F.col("iseffective") == 1)
+    clicked = (F.col("requestmode") == 3) & (F.col("iseffective") == 1)
+    events = parquet_stream(spark, source, max_files_per_trigger).where(shown | clicked)
+    running = events.select("sessionid", clicked.alias("click"), request_time().alias("ts")).groupBy("sessionid").agg(
+        F.count_if("click").alias("clicks"), F.count_if(~F.col("click")).alias("impressions"),
+        F.min(F.when(~F.col("click"), F.col("ts"))).alias("shown_at"), F.min(F.when(F.col("click"), F.col("ts"))).alias("clicked_at"),
+    )
+    writer = running.where("clicks > 0").writeStream.outputMode("update").foreachBatch(batch_writer(paths.output))
+    run_until_caught_up(writer, paths.checkpoint)
+    return newest_rows(spark, paths.output, ["sessionid"]).select(
+        "sessionid", (F.col("impressions") > 0).alias("has_impression"), "shown_at", "clicked_at",
+        F.timestamp_diff("SECOND", "shown_at", "clicked_at").alias("delay_seconds"),
+    )
 
 
-def _stream_rows_upto(store: ProfileStore, base_version: int, upto: int, snapshot_every: int) -> DataFrame:
-    """Store rows this stream wrote up to version ``upto``, enough to find each user's newest.
+def stream_business_area_tags(
+    spark: SparkSession, source: str, responses: DataFrame, paths: StreamPaths, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Business-area tags per device, kept current as events arrive.
 
-    That is the newest snapshot at or below ``upto`` plus the versions after
-    it; without one (first batches, or a changed interval), every version
-    this stream wrote.
-    """
-    last_snapshot = base_version + ((upto - base_version) // snapshot_every) * snapshot_every
-    snapshot = store.snapshot(last_snapshot) if last_snapshot > base_version else None
-    if snapshot is None:
-        return store.versions_between(base_version, upto + 1)
-    return snapshot.unionByName(store.versions_between(last_snapshot, upto + 1))
-
-
-def _profile_batch_writer(store: ProfileStore, base_version: int, snapshot_every: int = SNAPSHOT_EVERY):
-    """Writes the full current profile of every user a micro-batch changed.
-
-    The batch carries the new absolute weights of changed (user, tag) pairs.
-    Their other tags come from the newest profile this stream wrote before,
-    and the merged profile is stored as version ``base_version + batch_id +
-    1``. Earlier profiles are read from the last compacted snapshot plus the
-    fewer than ``snapshot_every`` versions written after it, so a batch's
-    read does not grow with the length of the stream. A replayed batch
-    computes the same version from the same inputs and writes the same rows.
+    Each event takes the areas that the stored lookups give its coordinates when
+    it arrives. The lookups are prepared once per run and have one row per
+    coordinate, so they can't multiply events.
     """
+    areas = stored(coordinate_areas(responses), "coordinate-areas")
+    events = event_coordinates(with_user_key(parquet_stream(spark, source, max_files_per_trigger)))
+    located = events.select("user_key", "lng", "lat").join(areas, ["lng", "lat"]).select("user_key", F.explode("areas").alias("area"))
+    running = located.groupBy("user_key", "area").agg(F.count(F.lit(1)).alias("events"))
+    run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(batch_writer(paths.output)), paths.checkpoint)
+    return newest_rows(spark, paths.output, ["user_key", "area"]).select(
+        "user_key", "area", F.concat(F.lit(BUSINESS_TAG_PREFIX), "area").alias("tag"), "events"
+    )
+
+
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(user_key, tag, weight)``: a task's rows for a device and tag as one, so a device with many events stays cheap."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["user_key", "tag"]).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["user_key", "tag", "weight"]).to_batches()
 
-    def _write(changed: DataFrame, batch_id: int) -> None:
-        version = base_version + batch_id + 1
-        changed = changed.persist()  # used three times; the stateful query runs once
-        earlier = _stream_rows_upto(store, base_version, version - 1, snapshot_every)
-        users = changed.select("user_key").distinct()
-        previous = latest_weights(earlier.join(users, "user_key", "left_semi"), DEFAULT_FAMILY)
-        kept = previous.join(changed.select("user_key", "tag"), ["user_key", "tag"], "left_anti")
-        merged = kept.unionByName(changed.select("user_key", "tag", "weight"))
-        store.append(nest_profiles(merged), version, DEFAULT_FAMILY)
-        if (batch_id + 1) % snapshot_every == 0:
-            store.write_snapshot(earlier.unionByName(store.versions_between(version - 1, version + 1)), version)
-        changed.unpersist()
 
-    return _write
+def _add_to_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds new tag counts to a device's profile in the state store, and gives the whole profile."""
+    profile = dict(zip(*state.get)) if state.exists else {}
+    for batch in batches:
+        for tag, weight in zip(batch["tag"], batch["weight"]):
+            profile[tag] = profile.get(tag, 0) + int(weight)
+    state.update((list(profile), list(profile.values())))
+    yield pd.DataFrame({"user_key": [key[0]], "tag": [list(profile)], "weight": [list(profile.values())]})
 
 
 def stream_profile_upsert(
@@ -182,19 +197,27 @@ def stream_profile_upsert(
     paths: StreamPaths,
     base_version: int,
     max_files_per_trigger: int | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keeps device profiles in the store current as event files arrive.
 
-    Tag counts per (user, tag) live in the state store; after each batch the
-    changed users' profiles are written to ``store`` under family fff with
-    rising versions above ``base_version``. Returns the long form of the
-    newest profiles this stream wrote.
+    Each device's whole profile lives in the state store, so a batch reads and
+    writes the profiles of its own devices alone. They are appended to ``store``
+    under family fff as version ``base_version + batch id + 1``; a replayed batch
+    writes the same profiles again. Returns the long form of the newest profiles
+    this stream wrote.
     """
     events = parquet_stream(spark, source, max_files_per_trigger)
-    counts = event_tags(events, stop_words).groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
-    batch_writer = _profile_batch_writer(store, base_version, snapshot_every)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer)
-    run_until_caught_up(writer, paths.checkpoint)
-    written = _stream_rows_upto(store, base_version, store.last_version_after(base_version), snapshot_every)
+    tags = event_tags(events, stop_words).select("user_key", "tag")
+    counts = tags.mapInArrow(_count_in_task, "user_key string, tag string, weight bigint")
+    lists = "tag array<string>, weight array<bigint>"
+    profiles = counts.groupBy("user_key").applyInPandasWithState(
+        _add_to_profile, f"user_key string, {lists}", lists, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nested = batch.select("user_key", F.array_sort(F.arrays_zip("tag", "weight")).alias("tags"))
+        store.append(nested, base_version + batch_id + 1, DEFAULT_FAMILY)
+
+    run_until_caught_up(profiles.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
+    written = store.written_rows().where(F.col("version") > base_version)
     return latest_weights(written, DEFAULT_FAMILY).select("user_key", "tag", "weight")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from adlens.operators import profiles as PR
 from adlens.plans import profiles, reports, responses, streams
-from adlens.sources.numbered import last_number
-from adlens.streaming import changelog as CL
 from tests.test_streaming import _drop, _parts, _rows
 
 
@@ -23,23 +21,6 @@ def state_dir(spark, scratch_dir):
     spark.conf.unset("adlens.state.dir")
 
 
-def test_last_number_finds_the_end_of_the_row():
-    for n in [*range(40), 1000]:
-        looks = []
-        assert last_number(lambda i: looks.append(i) or 5 <= i < 5 + n, first=5) == 4 + n
-        assert len(looks) <= 2 * (n + 2).bit_length()
-
-
-def test_a_view_reads_one_snapshot_and_the_batches_after_it(spark, scratch_dir):
-    write = CL.changelog_writer(scratch_dir, ["k"])
-    for batch in range(40):
-        write(spark.createDataFrame([(batch % 7, batch)], "k int, total int").coalesce(1), batch)
-    view = CL.current_view(spark, scratch_dir, ["k"])
-    assert {(r["k"], r["total"]) for r in view.collect()} == {(b % 7, b) for b in range(33, 40)}
-    folders = {f.split("/attempt=")[0] for f in view.inputFiles()}
-    assert len(folders) == 9 and sum("upto=31" in f for f in folders) == 1
-
-
 def test_built_profiles_are_read_and_built_upon(spark, sf0001, state_dir):
     before = {r["user_key"] for r in profiles.profile_store_read(spark, sf0001).collect()}
     today = _rows(profiles.profile_build_store(spark, sf0001), 2)
@@ -57,7 +38,7 @@ def test_built_profiles_are_read_and_built_upon(spark, sf0001, state_dir):
         for key, w in now.items():
             weight[key] = int(weight[key] * Decimal("0.9")) + w
             assert merged[key] == weight[key]
-    versions = {int(name.split("=")[1]) for name in os.listdir(f"{state_dir}/profile_store") if name.startswith("commit=")}
+    versions = {int(name.split("=")[1]) for name in os.listdir(f"{state_dir}/profile_store") if name.startswith("version=")}
     assert len(versions) == 3 and max(versions) - min(versions) == 2
 
 
@@ -90,9 +71,10 @@ def _user_profiles(spark, data_dir):
     (streams.stream_new_devices, lambda s, d: profiles.user_activity_summary(s, d).select("user_key", "first_seen", "events"), "ad_events"),
     (streams.stream_poi_report, responses.poi_report, "poi_responses"),
     (streams.stream_profile_upsert, _user_profiles, "ad_events"),
+    (streams.stream_business_area_tags, responses.business_area_tagging, "ad_events"),
 ])
 def test_streams_go_on_where_they_stopped(spark, sf0001, scratch_dir, state_dir, job, batch_job, table):
-    for other in ("stop_words", "profile_store"):
+    for other in ("stop_words", "profile_store", "geo_responses"):
         _drop(pd.read_parquet(f"{sf0001}/{other}.parquet"), f"{scratch_dir}/{other}.parquet", 0)
     first, second = _parts(sf0001, table, 2)
     _drop(first, f"{scratch_dir}/{table}.parquet", 0)

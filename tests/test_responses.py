@@ -162,3 +162,11 @@ def test_json_path_extract(spark):
     got = {r["lng"]: r["value"] for r in GEO.json_path_extract(resp).collect()}
     assert got == {"1": "A,B", "2": None, "3": "7", "4": None}
     assert GEO.json_path_extract(resp, "status").where(F.col("value") == "0").count() == 2
+
+
+def test_json_numbers_as_written_and_repeated_keys(spark):
+    bodies = ['{"result": {"business": 1.50}}', '{"result": {"business": 1e3}}', '{"a": 1, "a": 2, "result": {"business": "x"}}', '{"result": {"business": [1, 2]}}', '{"result": {"business": 1}']
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    rows = spark.createDataFrame([(str(i), "1", b) for i, b in enumerate(bodies)], "lng string, lat string, body string")
+    got = {r["lng"]: r["value"] for r in GEO.json_path_extract(rows).collect()}
+    assert got == {"0": "1.50", "1": "1e3", "2": "x", "3": "[1,2]", "4": None}

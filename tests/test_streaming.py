@@ -4,8 +4,7 @@ Each test splits a table, in row order, into several Parquet files. Most
 tests run once after the first file and again, with the same checkpoint, as
 more files arrive, the last run taking one file per micro-batch. The final
 view must equal the batch job over the whole table, which shows that
-restarts neither lose nor repeat rows. Other tests run many small batches to
-exercise the compacted snapshots and a restart with a changed interval.
+restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from adlens.operators import poi as POI
 from adlens.operators import profiles as PR
 from adlens.sources.profile_store import ProfileStore
 from adlens.streaming import jobs as SJ
+from adlens.streaming import views as VIEWS
+from tests.rows import events
 
 
 def _parts(data_dir: str, table: str, n: int = 3) -> list[pd.DataFrame]:
@@ -119,62 +120,31 @@ def test_profile_upsert_matches_batch_profiles(spark, sf001, scratch_dir):
     assert sorted(r["version"] for r in store.written_rows().select("version").distinct().collect()) == versions
 
 
-def test_profile_upsert_with_snapshots(spark, sf001, scratch_dir):
-    """Snapshots every two batches bound each batch's read and change nothing in the result."""
-    src = os.path.join(scratch_dir, "events")
-    paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
-    stop = spark.read.parquet(os.path.join(sf001, "stop_words.parquet"))
-    store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
-    for i, part in enumerate(_parts(sf001, "ad_events", 5)):
-        _drop(part, src, i)
-    got = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=7, max_files_per_trigger=1,
-                                   snapshot_every=2)
-    want = PR.user_profiles(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")), stop)
-    assert _rows(got, 2) == _rows(want, 2)
-    assert store.snapshot(9) is not None and store.snapshot(11) is not None and store.snapshot(8) is None
-    # Store readers do not see the snapshot folders.
-    assert store.written_rows().count() == store.versions_between(7, 100).count()
+def test_batches_written_twice_count_once(spark, scratch_dir):
+    write = VIEWS.batch_writer(scratch_dir)
+    for batch_id in (0, 1, 1, 2):
+        write(spark.createDataFrame([(batch_id % 2, batch_id), (5, batch_id)], "k int, total int"), batch_id)
+    assert _rows(VIEWS.newest_rows(spark, scratch_dir, ["k"]), 1) == [(0, 2), (1, 1), (5, 2)]
+    write(spark.createDataFrame([(0, 2), (5, 2)], "k int, total int"), 2)
+    assert _rows(VIEWS.last_view(spark, scratch_dir), 1) == [(0, 2), (5, 2)]
 
 
-def test_change_log_snapshots_keep_the_view(spark, sf001, scratch_dir):
-    """A snapshot every two batches gives the same view as reading every batch."""
-    from adlens.streaming import changelog as CL
-
-    src = os.path.join(scratch_dir, "events")
-    out = os.path.join(scratch_dir, "log")
-    for i, part in enumerate(_parts(sf001, "ad_events", 5)):
-        _drop(part, src, i)
-    events = SJ.parquet_stream(spark, src, 1)
-    running = events.groupBy("provincename", "cityname").agg(*FN.partial_aggs())
-    keys = ["provincename", "cityname"]
-    writer = running.writeStream.outputMode("update").foreachBatch(CL.changelog_writer(out, keys, snapshot_every=2))
-    CL.run_until_caught_up(writer, os.path.join(scratch_dir, "ck"))
-    assert os.path.isdir(CL.snapshot_path(out, 1)) and os.path.isdir(CL.snapshot_path(out, 3))
-    # The snapshot up to batch 3 is the view of batches 0-3, built from the snapshot up to batch 1.
-    snap3 = spark.read.parquet(CL.snapshot_path(out, 3)).drop("attempt", "batch_id")
-    upto3 = CL._view_upto(spark, out, keys, 3, 1000).drop("batch_id")
-    assert _rows(snap3.select(*upto3.columns), 2) == _rows(upto3, 2)
-    with_snapshots = CL.current_view(spark, out, keys, snapshot_every=2)
-    every_batch = CL.current_view(spark, out, keys, snapshot_every=1000)
-    assert _rows(with_snapshots, 2) == _rows(every_batch, 2)
-    final = with_snapshots.select(*keys, *FN.finish_columns())
-    want = OP.funnel_by_region(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")))
-    assert _rows(final, 2) == _rows(want, 2)
-
-
-def test_profile_upsert_survives_a_changed_snapshot_interval(spark, sf001, scratch_dir):
-    """Restarting with another interval finds no snapshot where it expects one and reads every version."""
+def test_clicks_find_their_impression_in_any_order(spark, scratch_dir):
+    """Made-up sessions: the impression before, after and without its click, each in a batch of its own."""
     src = os.path.join(scratch_dir, "events")
     paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
-    stop = spark.read.parquet(os.path.join(sf001, "stop_words.parquet"))
-    store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
-    parts = _parts(sf001, "ad_events", 5)
-    for i in range(3):
-        _drop(parts[i], src, i)
-    SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0, max_files_per_trigger=1, snapshot_every=2)
-    for i in range(3, 5):
-        _drop(parts[i], src, i)
-    got = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0, max_files_per_trigger=1,
-                                   snapshot_every=3)
-    want = PR.user_profiles(spark.read.parquet(os.path.join(sf001, "ad_events.parquet")), stop)
-    assert _rows(got, 2) == _rows(want, 2)
+    click, shown = {"requestmode": 3, "iseffective": 1}, {"requestmode": 2, "iseffective": 1}
+    batches = [
+        [{"sessionid": "a", "requestdate": "2024-05-01 10:00:00", **shown}, {"sessionid": "b", "requestdate": "2024/05/01 10:00:07", **click}],
+        [{"sessionid": "a", "requestdate": "2024-05-01 10:00:30", **click}, {"sessionid": "c", "requestdate": "no time", **click}],
+        [{"sessionid": "b", "requestdate": "2024-05-01 10:00:09", **shown}, {"sessionid": "b", "requestdate": "2024-05-01 10:00:09", **shown},
+         {"sessionid": "d", "requestdate": "2024-05-01 10:00:00", **shown}],
+    ]
+    seen = []
+    for i, batch in enumerate(batches):
+        events(spark, batch).coalesce(1).write.mode("append").parquet(src)
+        seen.append({r.sessionid: (r.has_impression, r.delay_seconds) for r in SJ.stream_click_attribution(spark, src, paths).collect()})
+    assert seen == [
+        {"b": (False, None)}, {"a": (True, 30), "b": (False, None), "c": (False, None)},
+        {"a": (True, 30), "b": (True, -2), "c": (False, None)},
+    ]

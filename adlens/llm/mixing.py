@@ -114,7 +114,12 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` with all its columns, each row as often as the mix takes it."""
+    """The mix itself: ``docs`` with all its columns, each row as often as the mix takes it.
+
+    A null source is a source of its own. Null texts and those without words have
+    size 0 and are taken or left by their draw alone; rows that share an id, or have
+    none, share a draw. An empty table stays empty.
+    """
     cuts = source_cuts(stored(document_sizes(docs), "document-sizes"))
     taken = copies_in_mix(docs.select(F.struct("*").alias("doc"), "doc_id", "source"), cuts).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")

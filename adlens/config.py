@@ -77,12 +77,14 @@ def lasting_dir(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet into a new output folder and read back.
+    """``df`` written as Parquet and read back.
 
     Cuts the lineage: what follows recomputes from the files, also after an
-    executor is lost, and plans with their real size.
+    executor is lost, and plans with their real size. All such tables of a Spark
+    application lie in one folder, ``intermediate-<application id>`` under the
+    output folder, which can be removed once the results are saved.
     """
     spark = df.sparkSession
-    path = new_output_dir(spark, name)
+    path = f"{output_root(spark)}/intermediate-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,7 +2,11 @@
 
 Each stage takes the documents that the one before it kept. It is written as
 Parquet before the next one reads it, so a lost executor costs one stage at most,
-and all stages but the last keep the columns of ``documents``.
+and all stages but the last keep the columns of ``documents``, whatever their names.
+
+An empty table passes through all stages. Null texts count as empty ones, rows
+without an id are kept where an id would decide, and repeated rows are exact
+duplicates, of which one stays.
 """
 
 from __future__ import annotations

@@ -39,13 +39,13 @@ from adlens.llm.word_hashes import U, mix, shingle_sets
 from adlens.operators.components import connected_components
 
 #: N-grams that one counting task holds, as a rule.
-TASK_GRAMS = 3_000_000
+TASK_GRAMS = 1_500_000
 #: Most n-grams that are spread over all counting tasks, and the number of sets that stands for theirs.
 MOST_COMMON, COMMON_SETS = 1_000_000, 2**31 - 1
 #: Sets and n-grams in one part of a block, and the sets that stand for a block of several parts.
 PART_SETS, PART_GRAMS, BLOCK_HEADS = 1000, 1_000_000, 20
 #: Most ranges that one round deals rows out to; more ranges take more rounds.
-MOST_RANGES = 1000
+MOST_RANGES = 2000
 
 
 def _number(grams: np.ndarray, salt: int) -> int:
@@ -91,7 +91,7 @@ def common_grams(docs: DataFrame, n: int, total: int, buckets: int) -> np.ndarra
     least = max(TASK_GRAMS // 30, total // MOST_COMMON)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 8 << 20):
+        for batch in by_size(batches, 4 << 20):
             sets = shingle_sets(*utf8(batch.column("text")), n)
             yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64))], ["gram"])
 
@@ -165,7 +165,7 @@ def _dealt_on(rows: DataFrame, steps: list[int], ranges: int, range_of, columns:
                 for row in range(batch.num_rows):
                     some.append(batch.slice(row, 1))
                     held += len(batch.column("sets")[row].as_buffer()) + len(batch.column("grams")[row].as_buffer())
-                    if held > 16 << 20:
+                    if held > 8 << 20:
                         yield dealt(some)
                         some, held = [], 0
             if some:
@@ -181,7 +181,7 @@ def _dealt_grams(docs: DataFrame, n: int, buckets: int, common: np.ndarray, clas
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in by_size(batches, 8 << 20):
+        for batch in by_size(batches, 4 << 20):
             keys, sets = [], []
             for grams in shingle_sets(*utf8(batch.column("text")), n):
                 key = _set_key(grams, clashes)
@@ -419,6 +419,10 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
         return groups
     groups = stored(groups, "first-groups")
     more = _links(_last_tasks(blocks, groups), sets, percent)
+    # Most of these links lie within a component that is known already.
+    for end in ("src", "dst"):
+        more = more.join(groups.withColumnRenamed("set_key", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    more = stored(more.where("src <> dst"), "more-links")
     if more.isEmpty():
         return groups
     known = groups.select(F.col("component").alias("src"), F.col("set_key").alias("dst"))

@@ -19,9 +19,9 @@ from collections.abc import Callable
 from decimal import Decimal
 
 from adlens.config import STATE_DIR_CONF
-from adlens.plans import graphs, ingest, log_files, profiles, reports, responses, streams
+from adlens.plans import audiences, graphs, ingest, log_files, profiles, reports, responses, streams
 
-JOB_MODULES = (log_files, reports, profiles, responses, ingest, graphs, streams)
+JOB_MODULES = (log_files, reports, profiles, audiences, responses, ingest, graphs, streams)
 
 #: How the text of a setting becomes a parameter, by the parameter's annotation.
 READERS: dict[str, Callable] = {

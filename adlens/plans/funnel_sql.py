@@ -132,3 +132,40 @@ SELECT hour(ts)::INTEGER AS hour_of_day,
        CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' ELSE 'others' END AS os, {FUNNEL_MEASURES_SQL}
 FROM (SELECT *, {REQUEST_TIME_SQL} AS ts FROM ad_events) WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+# The rate at a price is the largest, over all first prices up to it, of the smallest
+# mean, over all last prices from it on, of the outcomes between the two.
+BID_WIN_CURVE_SQL = """
+WITH prices AS (
+  SELECT adplatformproviderid, bidprice, count(*) AS bids, count_if(iswin = 1 AND adorderid <> 0)::BIGINT AS wins
+  FROM ad_events WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND bidprice > 0 AND isfinite(bidprice) GROUP BY ALL),
+sums AS (
+  SELECT *, sum(bids) OVER up AS all_bids, sum(wins) OVER up AS all_wins
+  FROM prices WINDOW up AS (PARTITION BY adplatformproviderid ORDER BY bidprice)),
+means AS (
+  SELECT a.adplatformproviderid, a.bidprice AS first, b.bidprice AS last,
+         (b.all_wins - a.all_wins + a.wins) / (b.all_bids - a.all_bids + a.bids) AS mean
+  FROM sums a JOIN sums b ON a.adplatformproviderid = b.adplatformproviderid AND a.bidprice <= b.bidprice),
+least AS (
+  SELECT p.adplatformproviderid, p.bidprice, first, min(mean) AS mean
+  FROM prices p JOIN means m ON p.adplatformproviderid = m.adplatformproviderid AND p.bidprice BETWEEN first AND last
+  GROUP BY ALL)
+SELECT adplatformproviderid, bidprice, any_value(bids) AS bids, any_value(wins) AS wins, max(mean) AS win_rate
+FROM least JOIN prices USING (adplatformproviderid, bidprice) GROUP BY ALL
+"""
+
+INVENTORY_FORECAST_SQL = f"""
+WITH requests AS (
+  SELECT provincename, ts::DATE AS day, hour(ts) AS hour
+  FROM (SELECT *, {REQUEST_TIME_SQL} AS ts FROM ad_events WHERE requestmode = 1 AND processnode = 3) WHERE ts IS NOT NULL),
+target AS (SELECT max(day) AS target FROM requests),
+past AS (SELECT *, 0.5::DOUBLE ** ((target - day) / 7) AS weight FROM requests, target WHERE day < target),
+days AS (SELECT sum(weight) AS days FROM (SELECT DISTINCT day, weight FROM past)),
+usual AS (SELECT hour, sum(weight) / (SELECT sum(weight) FROM past) AS usual FROM past GROUP BY hour),
+provinces AS (SELECT provincename, sum(weight) AS requests FROM past GROUP BY ALL),
+own AS (SELECT provincename, hour, sum(weight) AS own FROM past GROUP BY ALL)
+SELECT target AS day, provincename, hour::INTEGER AS hour,
+       requests / days * (COALESCE(own, 0) + 240 * COALESCE(usual, 0)) / (requests + 240) AS ad_requests
+FROM (SELECT * FROM provinces, target, days, (SELECT range AS hour FROM range(24)))
+LEFT JOIN usual USING (hour) LEFT JOIN own USING (provincename, hour)
+"""

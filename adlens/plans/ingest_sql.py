@@ -66,8 +66,8 @@ GROUP BY 2, 3
 
 # ---- Audits, generated from the column layout ----------------------------
 
-_INT_OK = "(regexp_matches({v}, '^[+-]?[0-9]+$') AND TRY_CAST({v} AS BIGINT) BETWEEN -2147483648 AND 2147483647)"
-_DOUBLE_OK = (
+INT_OK = "(regexp_matches({v}, '^[+-]?[0-9]+$') AND TRY_CAST({v} AS BIGINT) BETWEEN -2147483648 AND 2147483647)"
+DOUBLE_OK = (
     r"(regexp_matches(trim({v}), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')"
     " AND isfinite(TRY_CAST(trim({v}) AS DOUBLE)))"
 )
@@ -75,7 +75,7 @@ _DOUBLE_OK = (
 
 def _parse_audit_row(pos: int, name: str, kind: str) -> str:
     v = f"f[{pos + 1}]"
-    ok = (_INT_OK if kind == "int" else _DOUBLE_OK).format(v=v)
+    ok = (INT_OK if kind == "int" else DOUBLE_OK).format(v=v)
     return (
         f"SELECT '{name}' AS column_name, count_if({v} = '')::BIGINT AS empty, "
         f"count_if({v} <> '' AND NOT COALESCE({ok}, false))::BIGINT AS invalid FROM kept"

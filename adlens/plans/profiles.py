@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.config import ensure_checkpoint_dir, lasting_dir, new_output_dir
+from adlens.config import STATE_DIR_CONF, ensure_checkpoint_dir, lasting_dir, new_output_dir
 from adlens.operators import geo as GEO
 from adlens.operators import identity as ID
 from adlens.operators import profiles as PR
 from adlens.sources import profile_store as PS
+from adlens.sources.adlog import rejected_lines, typed_events
+from adlens.sources.sinks import write_parquet
 from adlens.sources.stop_words import stop_list
 from adlens.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_events")
@@ -122,9 +127,16 @@ def _store(spark: SparkSession, data_dir: str) -> PS.ProfileStore:
     )
 
 
+def _add_version(store: PS.ProfileStore, profiles: DataFrame, version: int) -> None:
+    """Stores long-form profiles as family fff."""
+    if not store.spark.conf.get(STATE_DIR_CONF, None):
+        log.warning("%s is not set: no later run will read the profiles written to %s", STATE_DIR_CONF, store.write_path)
+    store.append(PR.nest_profiles(profiles), version, PS.DEFAULT_FAMILY)
+
+
 def _append(store: PS.ProfileStore, profiles: DataFrame, version: int) -> DataFrame:
     """Stores long-form profiles as family fff, and reads them back in long form."""
-    store.append(PR.nest_profiles(profiles), version, PS.DEFAULT_FAMILY)
+    _add_version(store, profiles, version)
     return PS.latest_weights(store.written_rows().where(F.col("version") == version)).select("user_key", "tag", "weight")
 
 
@@ -173,6 +185,31 @@ def profile_merge_decay(
     return _append(store, PR.merge_with_decay(_profiles(spark, data_dir), old, decay), v)
 
 
+def log_to_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns delivered log lines into stored profiles: ``(user_key, tag, weight, updated)``.
+
+    Lines with too few fields go to a quarantine folder. The others are typed, once
+    each however often a line was delivered, and written as an event table. The
+    profiles of its devices become the store's next version of family fff and replace
+    the stored ones whole; other devices keep theirs. Returns all current profiles,
+    and whether this run wrote them. A second run over the same lines gives the same.
+    """
+    out = new_output_dir(spark, "log_to_profile_store")
+    lines = read_table(spark, data_dir, "adlog_lines")
+    write_parquet(rejected_lines(lines).select("src_file", "line_no", "line", "n_fields"), f"{out}/rejected_lines")
+    write_parquet(typed_events(lines.select("line").distinct()), f"{out}/ad_events")
+
+    store = _store(spark, data_dir)
+    version = store.max_version() + 1
+    profiles = PR.user_profiles(spark.read.parquet(f"{out}/ad_events"), _stop(spark, data_dir))
+    _add_version(store, profiles, version)
+    current = PS.compact(store.rows().where(F.col("family") == PS.DEFAULT_FAMILY))
+    tags = current.select("user_key", (F.col("version") == version).alias("updated"), F.inline("tags"))
+    return tags.where("tag IS NOT NULL AND weight IS NOT NULL").groupBy("user_key", "tag").agg(
+        F.max("weight").alias("weight"), F.any_value("updated").alias("updated")
+    )
+
+
 def business_area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device profiles that also carry business-area tags.
 

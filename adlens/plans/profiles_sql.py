@@ -5,7 +5,9 @@ profile report is written on top of them.
 """
 
 from adlens.plans.identity_sql import NOT_BLANK, USER_KEY_SQL
+from adlens.plans.ingest_sql import DOUBLE_OK, INT_OK
 from adlens.plans.responses_sql import EVENT_AREAS_CTE
+from adlens.schema import AD_EVENT_FIELDS
 
 # The fixed tags of one event row (null where a rule gives no tag).
 _FIXED_TAGS_SQL = f"""[
@@ -140,3 +142,25 @@ APPROX_TOP_KEYWORD_TAGS_SQL = f"""WITH {_EVENTS_SQL},
 {_KEYWORD_TOKENS_SQL}
 SELECT tag, count(*)::DOUBLE AS est FROM keyword_tokens GROUP BY tag ORDER BY est DESC, tag LIMIT 20
 """
+
+
+def _field_sql(at: int, name: str, kind: str) -> str:
+    if kind == "string":
+        return f'f[{at}] AS "{name}"'
+    ok = (INT_OK if kind == "int" else DOUBLE_OK).format(v=f"f[{at}]")
+    return f'CASE WHEN {ok} THEN TRY_CAST(f[{at}] AS {kind}) ELSE 0 END AS "{name}"'
+
+
+_LINE_FIELDS_SQL = ", ".join(_field_sql(at, *field) for at, field in enumerate(AD_EVENT_FIELDS, 1))
+
+LOG_TO_PROFILE_STORE_SQL = f"""
+WITH ad_events AS (
+  SELECT {_LINE_FIELDS_SQL} FROM (SELECT DISTINCT string_split(line, ',') AS f FROM adlog_lines) WHERE len(f) >= 85),
+fresh AS ({USER_PROFILES_SQL}),
+stored AS (
+  SELECT user_key, unnest(arg_max_null(tags, version)) AS t FROM profile_store
+  WHERE family = 'fff' AND user_key NOT IN (SELECT user_key FROM fresh) GROUP BY user_key)
+SELECT user_key, tag, weight, true AS updated FROM fresh
+UNION ALL
+SELECT user_key, t.tag, max(t.weight), false FROM stored WHERE t.tag IS NOT NULL AND t.weight IS NOT NULL GROUP BY ALL
+"""

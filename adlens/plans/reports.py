@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators import bidding, forecast
 from adlens.operators import funnel as OP
 from adlens.sources.tables import read_table
 
@@ -99,6 +100,16 @@ def top_apps_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.top_apps_by_spend(_events(spark, data_dir))
 
 
+def bid_win_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of winning at each bid price per provider, never falling as the price rises."""
+    return bidding.bid_win_curve(_events(spark, data_dir))
+
+
+def inventory_forecast(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Expected ad requests per province and hour of a day, by default the last one, from the days before."""
+    return forecast.inventory_forecast(_events(spark, data_dir), day)
+
+
 def adhoc_log_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad hoc SQL over the event table, here the provider id of every event.
 

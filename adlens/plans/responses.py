@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.config import lasting_dir
 from adlens.operators import geo as GEO
 from adlens.operators import poi as POI
+from adlens.operators.nearest import nearest_known
 from adlens.sources.tables import read_if_there, read_table
 
 #: Lets JSON bodies repeat a key, of which the last value counts; otherwise such a body is malformed.
@@ -102,3 +103,9 @@ def business_area_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event coordinates that still need a successful lookup."""
     return GEO.geo_lookup_backlog(_events(spark, data_dir), _geo(spark, data_dir))
+
+
+def nearest_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business areas of the nearest known coordinate for each one that still needs a lookup."""
+    known = GEO.geo_cache(_geo(spark, data_dir)).where(F.translate("areas", ";", "") != "")
+    return nearest_known(geo_lookup_backlog(spark, data_dir), known.select("lng", "lat", "areas"))

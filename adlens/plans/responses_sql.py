@@ -197,3 +197,14 @@ coords AS (
 )
 SELECT c.lng, c.lat, c.events FROM coords c ANTI JOIN covered v ON c.lng = v.lng AND c.lat = v.lat
 """
+
+NEAREST_BUSINESS_AREAS_SQL = f"""
+WITH known AS (SELECT lng AS near_lng, lat AS near_lat, areas FROM ({GEO_CACHE_LATEST_SQL})
+  WHERE replace(areas, ';', '') <> '' AND lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+pairs AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1, sin(radians(near_lat - lat) / 2) ** 2
+              + cos(radians(lat)) * cos(radians(near_lat)) * sin(radians(near_lng - lng) / 2) ** 2))) AS distance_km
+  FROM ({GEO_LOOKUP_BACKLOG_SQL}), known WHERE lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)
+SELECT lng, lat, events, near_lng, near_lat, areas, distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY lng, lat ORDER BY round(distance_km, 9), near_lng, near_lat) = 1
+"""

@@ -42,6 +42,12 @@ def test_built_profiles_are_read_and_built_upon(spark, sf0001, state_dir):
     assert len(versions) == 3 and max(versions) - min(versions) == 2
 
 
+def test_the_same_log_lines_again_change_no_profile(spark, sf0001, state_dir):
+    first = _rows(profiles.log_to_profile_store(spark, sf0001), 4)
+    assert _rows(profiles.log_to_profile_store(spark, sf0001), 4) == first
+    assert len(os.listdir(f"{state_dir}/profile_store")) >= 2
+
+
 def test_without_a_state_folder_runs_are_independent(spark, sf0001):
     before = _rows(profiles.profile_drift(spark, sf0001), 2)
     profiles.profile_build_store(spark, sf0001).count()

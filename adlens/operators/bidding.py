@@ -68,4 +68,5 @@ def bid_win_curve(events: DataFrame) -> DataFrame:
     curve = pools.groupBy("adplatformproviderid").applyInPandas(
         _provider_curve, "adplatformproviderid int, pool double, win_rate double"
     )
+    curve = stored(curve, "win-curve")
     return pooled.join(curve, ["adplatformproviderid", "pool"]).select(*key, "bids", "wins", "win_rate")

@@ -8,7 +8,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from adlens.llm.texts import utf8
 from adlens.llm.word_hashes import SPACES
 
 
@@ -52,10 +54,14 @@ class ByteLevelEncoder:
 
     Texts are cut at safe places, and only pieces not seen before are encoded:
     words recur so often that this saves most of the work. What is known stays
-    with the Python worker, up to ``MOST_PIECES``, beyond which it starts anew.
+    with the Python worker, up to ``MOST_PIECES`` of them or ``MOST_IDS`` in all,
+    beyond which it starts anew: where words have no spaces between them, pieces are
+    as long as sentences.
     """
 
-    MOST_PIECES = 500_000
+    MOST_PIECES, MOST_IDS = 500_000, 4_000_000
+    #: Pieces that the library encodes in one call; its results take many times the memory of the ids.
+    AT_ONCE = 20_000
 
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
@@ -70,14 +76,14 @@ class ByteLevelEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = pa.array([], pa.large_string())
         self._ids, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         """Encodes new pieces, side by side in long strings wherever that changes no token."""
-        raw = [p.encode() for p in pieces]
-        joined, ends = b"".join(raw), np.cumsum([len(p) for p in raw])
-        free = np.isin(ends, safe_cuts(np.frombuffer(joined, np.uint8), np.array([0, len(joined)])))
+        data, ends = utf8(pieces)
+        joined, ends = data.tobytes(), ends[1:]
+        free = np.isin(ends, safe_cuts(data, np.array([0, len(data)])))
         free[::2000] = False
         stops = np.union1d(ends[~free], ends[-1:]).tolist()
         texts = [joined[a:b].decode() for a, b in zip([0, *stops], stops)]
@@ -85,7 +91,6 @@ class ByteLevelEncoder:
             [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         )
         tokens = np.searchsorted(np.cumsum(self._width[ids]), ends) + 1  # up to each piece's end
-        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
         self._ends = np.concatenate([self._ends, self._ends[-1] + tokens])
         self._ids = np.concatenate([self._ids, ids])
 
@@ -97,17 +102,23 @@ class ByteLevelEncoder:
         at[ends] = True
         cuts = np.flatnonzero(at)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if len(self._known) > self.MOST_PIECES:
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        if len(self._known) > self.MOST_PIECES or len(self._ids) > self.MOST_IDS:
             self._forget()
-        if new := [p for p in distinct if p not in self._known]:
-            self._learn(new)
-        codes = np.array([self._known[p] for p in distinct], np.int64)[pieces.indices.to_numpy()]
+        codes = pc.index_in(pieces, self._known)
+        unknown = codes.is_null().to_numpy(zero_copy_only=False)
+        codes = codes.fill_null(0).to_numpy().copy()
+        new = pieces.filter(pa.array(unknown)).dictionary_encode()
+        codes[unknown] = len(self._known) + new.indices.to_numpy()
+        for i in range(0, len(new.dictionary), self.AT_ONCE):
+            self._learn(new.dictionary[i : i + self.AT_ONCE])
+        self._known = pa.concat_arrays([self._known, new.dictionary])
         begin, size = self._ends[codes], np.diff(self._ends)[codes]
         before = np.concatenate([[0], np.cumsum(size)])
         # The place of each token in ``_ids``: where its piece begins, plus its place in the piece.
-        ids = self._ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
+        place = np.repeat(begin - before[:-1], size)
+        place += np.arange(len(place))
+        ids = self._ids[place]
         first = before[np.searchsorted(cuts, ends)]
         return (ids[a:b] for a, b in zip(first[:-1], first[1:]))
 

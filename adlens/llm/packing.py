@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from adlens.config import stored
 from adlens.llm.texts import by_size, id_and_text, utf8
@@ -39,24 +40,29 @@ def token_pieces(
     """``(doc_id, piece, start, length, ids_crc32)``: each document's ids and ``end_id``, cut to ``capacity``.
 
     Only documents of more than ``capacity`` ids are cut. All their pieces are
-    full but the first. ``with_ids`` adds the ids themselves, as ``ids``.
+    full but the first. ``with_ids`` adds the ids themselves as ``ids``, four
+    bytes each, lowest first: Spark moves and sorts bytes far faster than arrays.
     """
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
+    def cut(ids: np.ndarray) -> list[tuple]:
+        raw = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
+        size = len(raw) // 4
+        starts = [0, *range(size % capacity or capacity, size, capacity)]
+        parts = [(a, b, raw[4 * a : 4 * b]) for a, b in zip(starts, [*starts[1:], size])]
+        return [(piece, a, b - a, zlib.crc32(own)) + (own,) * with_ids for piece, (a, b, own) in enumerate(parts)]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(content.value)
-        for batch in by_size(batches, 8 << 20):
-            out: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(*utf8(batch.column("text")))):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                first = len(ids) % capacity or capacity
-                starts = [0, *range(first, len(ids), capacity)]
-                for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    own = ids[a:b]
-                    out.append((doc_id, piece, a, b - a, zlib.crc32(own.tobytes())) + (own.astype(np.int32),) * with_ids)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        for batch in by_size(batches, 4 << 20):
+            # A mix holds copies of a document side by side; they are encoded once.
+            texts = batch.column("text").dictionary_encode()
+            pieces = [cut(ids) for ids in encoder(*utf8(texts.dictionary))]
+            rows = zip(batch.column("doc_id").to_pylist(), texts.indices.to_pylist())
+            out = [(doc_id, *piece) for doc_id, text in rows for piece in pieces[text]]
             columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
             yield pa.record_batch(columns, names[: len(columns)])
 
@@ -144,12 +150,18 @@ def _numbered(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     )
 
 
+def _id_arrays(ids: pa.Array) -> pa.Array:
+    data, ends = utf8(ids)
+    return pa.ListArray.from_arrays(pa.array((ends // 4).astype(np.int32)), pa.array(data.view("<i4")))
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; other columns stay.
+    """``pieces`` with ``sequence_id`` and ``offset``; other columns stay, and binary ``ids`` become arrays.
 
     Every ``length`` lies between 1 and ``capacity``. Sequences hold whole
     pieces without a gap from place 0 on. An empty table gives no rows.
     """
+    with_ids = ("ids", "binary") in pieces.dtypes
     pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(sorted(plan_sequences(counts, capacity)), np.int64).reshape(-1, 5)
@@ -164,11 +176,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             nth = rank - ranks[run]
             at = batch.schema.get_field_index("rank")
             out = batch.remove_column(at)
+            if with_ids:
+                out = out.set_column(out.schema.get_field_index("ids"), "ids", _id_arrays(out.column("ids")))
             out = out.append_column("sequence_id", pa.array(first[run] + nth // each[run]))
             yield out.append_column("offset", pa.array(offset[run] + nth % each[run] * length))
 
     columns = [c for c in pieces.columns if c != "row"]
-    schema = pieces.select(columns).schema.add("sequence_id", "long").add("offset", "long")
+    kept = [StructField("ids", ArrayType(IntegerType())) if with_ids and f.name == "ids" else f for f in pieces.schema if f.name != "row"]
+    schema = StructType(kept).add("sequence_id", "long").add("offset", "long")
     return _numbered(pieces, counts).select(*columns, "rank").mapInArrow(place, schema)
 
 

@@ -44,8 +44,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text begins and the last ends."""
-    wide = pa.types.is_large_string(column.type)
+    """The bytes of all texts or binary values in a row, and where each begins and the last ends."""
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     ends = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)
     ends = ends[column.offset : column.offset + len(column) + 1].astype(np.int64)
     buffer = column.buffers()[2]

@@ -29,6 +29,15 @@ def test_ids_are_those_of_whole_texts(texts):
     assert [i.tolist() for i in ENCODER(*utf8(pa.array(texts)))] == want
 
 
+def test_long_pieces_do_not_pile_up():
+    encoder = ByteLevelEncoder(CONTENT)
+    encoder.MOST_IDS = 1000
+    for i in range(20):
+        text = "漢字" * 200 + str(i)  # no place to cut
+        assert [x.tolist() for x in encoder(*utf8(pa.array([text])))] == [TOKENIZER.encode(text, add_special_tokens=False).ids]
+        assert len(encoder._ids) < 3000
+
+
 def _check(rows, capacity):
     """``rows``: (sequence, offset, length)."""
     held = defaultdict(list)
@@ -84,5 +93,13 @@ def test_documents_are_packed(spark, documents):
     assert all(whole[r.sequence_id][r.offset : r.offset + r.length] == r.ids for r in got)
 
 
+def test_ids_are_bytes_until_they_are_packed(spark, documents):
+    rows = [(1, "one two"), (2, "one two"), (3, None), (4, "three"), (5, "one two")]
+    pieces = token_pieces(documents(rows), CONTENT, with_ids=True)
+    want = {i: TOKENIZER.encode(t or "", add_special_tokens=False).ids + [0] for i, t in rows}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces.collect()} == want
+    assert {r.doc_id: r.ids for r in pack(pieces).collect()} == want
+
+
 def test_empty_table(spark, documents):
     assert pack(token_pieces(documents([]), CONTENT)).collect() == []

@@ -173,10 +173,14 @@ def stream_business_area_tags(
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(user_key, tag, weight)``: a task's rows for a device and tag as one, so a device with many events stays cheap."""
+    """``(user_key, tag, weight)``: a batch's tags of a device and their counts as two lists, in one row.
+
+    A device with many events so stays cheap, and its long key is not repeated for each tag.
+    """
     for batch in batches:
         counts = pa.Table.from_batches([batch]).group_by(["user_key", "tag"]).aggregate([([], "count_all")])
-        yield from counts.rename_columns(["user_key", "tag", "weight"]).to_batches()
+        lists = counts.group_by("user_key", use_threads=False).aggregate([("tag", "list"), ("count_all", "list")])
+        yield from lists.rename_columns(["user_key", "tag", "weight"]).to_batches()
 
 
 def _add_to_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -208,9 +212,11 @@ def stream_profile_upsert(
     """
     events = parquet_stream(spark, source, max_files_per_trigger)
     tags = event_tags(events, stop_words).select("user_key", "tag")
-    counts = tags.mapInArrow(_count_in_task, "user_key string, tag string, weight bigint")
     lists = "tag array<string>, weight array<bigint>"
-    profiles = counts.groupBy("user_key").applyInPandasWithState(
+    counts = tags.mapInArrow(_count_in_task, f"user_key string, {lists}")
+    # The lists travel whole and are taken apart where the device's state is.
+    moved = counts.repartition("user_key").select("user_key", F.inline(F.arrays_zip("tag", "weight")))
+    profiles = moved.groupBy("user_key").applyInPandasWithState(
         _add_to_profile, f"user_key string, {lists}", lists, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,30 @@ def test_profile_upsert_matches_batch_profiles(spark, sf001, scratch_dir):
     assert sorted(r["version"] for r in store.written_rows().select("version").distinct().collect()) == versions
 
 
+def test_a_devices_tags_leave_a_task_as_one_row():
+    """Tags are made up for this test."""
+    rows = [("d1", "Ka"), ("d2", "Ka"), ("d1", "Kb"), ("d1", "Ka"), ("d2", "")]
+    batch = pa.RecordBatch.from_pylist([{"user_key": k, "tag": t} for k, t in rows])
+    got = [r for b in SJ._count_in_task(iter([batch])) for r in b.to_pylist()]
+    assert {r["user_key"]: dict(zip(r["tag"], r["weight"])) for r in got} == {"d1": {"Ka": 2, "Kb": 1}, "d2": {"Ka": 1, "": 1}}
+    assert len(got) == 2
+    assert [*SJ._count_in_task(iter([batch.slice(0, 0)]))] == []
+
+
+def test_profile_stream_with_odd_events(spark, scratch_dir):
+    """Made-up events: repeated ones, and some with a blank id, no id, or no keywords."""
+    rows = [{"imei": "d1", "keywords": "run|walk|run"}] * 3 + [{"imei": "d1", "keywords": None}, {"imei": "  "}, {}, {"idfa": "d2", "keywords": "|stop|run"}]
+    src = os.path.join(scratch_dir, "events")
+    made = events(spark, rows)
+    made.write.parquet(src)
+    stop = spark.createDataFrame([("stop",), (None,)], "word string")
+    store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
+    paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
+    got = {(r.user_key, r.tag): r.weight for r in SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0).collect()}
+    assert got == {(r.user_key, r.tag): r.weight for r in PR.user_profiles(made, stop).collect()}
+    assert got["d1", "Krun"] == 3 and got["d2", "Krun"] == 1 and {k for k, _ in got} == {"d1", "d2"}
+
+
 def test_batches_written_twice_count_once(spark, scratch_dir):
     write = VIEWS.batch_writer(scratch_dir)
     for batch_id in (0, 1, 1, 2):

nearest_business_areas: search for a whole cube of open coordinates at once

Symptom: nearest_business_areas shuffled 133 MB for 0.05 GB of input tables.
Evidence: 106 MB of it came from the halving steps, each of which shuffled up to a million pairs of an open coordinate and a cube to find that coordinate's bound.
Fix: open coordinates of one cube share their bound and their list of near cubes until the last step, and the step before's bound drops far cubes before the shuffle. Each coordinate then chooses among the cubes left for its own, so the result is the same nearest coordinate.
Effect: at 1 GB of input CPU 430 -> 360 s, shuffle 1.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 405 MB; at 6 GB of input CPU 1318 -> 775 s, shuffle 6.61 -> 0.43 GB, spill 3.74 -> 1.78 GB, read 1.80 -> 0.95 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 940 -> 915 MB; with hot keys, at 1 GB of input CPU 436 -> 333 s, shuffle 1.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 405 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +18,43 @@ _AXES = ("x", "y", "z")
 
 
 def _on_sphere(coordinates: DataFrame) -> DataFrame:
-    """Adds the place on the unit sphere; coordinates out of range are left out."""
+    """Adds ``at``, the place on the unit sphere; coordinates out of range are left out."""
     lng, lat = F.radians("lng"), F.radians("lat")
-    return coordinates.where(F.col("lng").between(-180, 180) & F.col("lat").between(-90, 90)).withColumns(
-        {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
-    )
+    x, y, z = F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
+    in_range = F.col("lng").between(-180, 180) & F.col("lat").between(-90, 90)
+    return coordinates.where(in_range).withColumn("at", F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
 
 
 def _cube(level: int) -> Column:
-    """The cube of side ``2 ** -level`` that holds a place."""
-    return F.struct(*[F.floor(F.col(a) * 2**level).alias(a) for a in _AXES])
+    """The cube of side ``2 ** -level`` that holds a place; at level 0 a single one holds the whole sphere."""
+    return F.struct(*[F.floor(F.col(f"at.{a}") * 2**level if level else F.lit(0)).alias(a) for a in _AXES])
+
+
+def _halved(places: DataFrame, level: int, cube: str, part: str) -> DataFrame:
+    """Each cube of a level that holds places, inside its ``cube`` of the level before.
+
+    ``<part>_low`` and ``<part>_high`` are the corners of the box around its places.
+    """
+    corners = [F.struct(*[pick(f"at.{a}").alias(a) for a in _AXES]) for pick in (F.min, F.max)]
+    return places.groupBy(_cube(level - 1).alias(cube), _cube(level).alias(part)).agg(
+        corners[0].alias(f"{part}_low"), corners[1].alias(f"{part}_high"), F.min("at").alias("one"), F.count(F.lit(1)).alias("n")
+    )
 
 
-def _distance(to: str) -> Column:
-    """Straight distance to a place, which grows with the one along the surface."""
-    return F.sqrt(sum(F.pow(F.col(a) - F.col(f"{to}.{a}"), 2) for a in _AXES))
+def _length(sides: list[Column]) -> Column:
+    return F.sqrt(sum(F.pow(s, 2) for s in sides))
 
 
-def _distance_to_cube(cube: str, level: int) -> Column:
-    side = 2.0**-level
-    outside = [F.greatest(F.col(f"{cube}.{a}") * side - F.col(a), F.col(a) - (F.col(f"{cube}.{a}") + 1) * side, F.lit(0.0)) for a in _AXES]
-    return F.sqrt(sum(F.pow(o, 2) for o in outside))
+def _least_distance(low: str, high: str, other_low: str, other_high: str) -> Column:
+    """Straight distance between two boxes, which grows with the one along the surface."""
+    return _length([
+        F.greatest(F.col(f"{other_low}.{a}") - F.col(f"{high}.{a}"), F.col(f"{low}.{a}") - F.col(f"{other_high}.{a}"), F.lit(0.0)) for a in _AXES
+    ])
+
+
+def _most_distance(low: str, high: str, to: str) -> Column:
+    """Straight distance from a place to the farthest point of a box."""
+    return _length([F.greatest(F.col(f"{to}.{a}") - F.col(f"{low}.{a}"), F.col(f"{high}.{a}") - F.col(f"{to}.{a}")) for a in _AXES])
 
 
 def great_circle_km(lng1: str, lat1: str, lng2: str, lat2: str) -> Column:
@@ -51,37 +69,38 @@ def nearest_known(open_places: DataFrame, known: DataFrame) -> DataFrame:
     Both sides have one row per ``(lng, lat)``, and ``known`` has ``areas``. Equally
     near ones (to a micrometre) go to the smallest longitude, then latitude.
 
-    The sphere lies in cubes that are halved step by step. Each step looks at one known
-    coordinate per cube. The nearest of them bounds the distance, and cubes that lie
-    farther away are dropped. An open coordinate so keeps a handful of cubes, whether
-    the known ones are dense, sparse or all in one far city, and meets few of them at last.
+    The sphere lies in cubes that are halved step by step. Open coordinates of one cube
+    look for known ones together: a known coordinate ``near`` their cube bounds the distance
+    for all of them, and cubes of known ones that lie farther away are dropped. Only at
+    last does each open coordinate choose among the handful of cubes that are left for its
+    own, whether the known ones are dense, sparse or all in one far city.
     """
     known = stored(_on_sphere(known), "known-coordinates")
-    places = _on_sphere(open_places)
-    # At level 0 a place lies in cube -1 or 0 along each axis, or exactly at 1.
-    first = F.sequence(F.lit(-1).cast("bigint"), F.lit(1).cast("bigint"))
-    found = places
-    for axis in _AXES:
-        found = found.withColumn(f"cube_{axis}", F.explode(first))
-    cube = F.struct(*[F.col(f"cube_{a}").alias(a) for a in _AXES])
-    found = found.withColumn("cube", cube).drop(*[f"cube_{a}" for a in _AXES])
-    place = Window.partitionBy("lng", "lat")
+    places = stored(_on_sphere(open_places), "open-coordinates")
+    whole = F.struct(*[F.lit(0).cast("bigint").alias(a) for a in _AXES])
+    nowhere = F.struct(*[F.lit(math.inf).alias(a) for a in _AXES])
+    found = known.sparkSession.range(1).select(whole.alias("around"), whole.alias("cube"), nowhere.alias("near"))
     level, fullest = 0, CUBE_SIZE + 1
     while fullest > CUBE_SIZE and level < FINEST:
         level += 1
-        cubes = stored(
-            known.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("part")).agg(
-                F.min(F.struct(*_AXES)).alias("one"), F.count(F.lit(1)).alias("n")
-            ),
-            "known-cubes",
-        )
+        cubes = stored(_halved(known, level, "cube", "part"), "known-cubes")
         fullest = cubes.agg(F.max("n")).first()[0] or 0
-        found = found.join(cubes.drop("n"), "cube").withColumn("bound", F.min(_distance("one")).over(place))
-        found = found.where(_distance_to_cube("part", level) <= F.col("bound") + _SLACK).drop("cube", "one", "bound")
-        found = stored(found.withColumnRenamed("part", "cube"), "near-cubes")
-    near = known.select(_cube(level).alias("cube"), F.col("lng").alias("near_lng"), F.col("lat").alias("near_lat"), "areas")
-    pairs = found.join(near, "cube").withColumn("distance_km", great_circle_km("lng", "lat", "near_lng", "near_lat"))
-    best = F.min(F.struct(F.round("distance_km", 9).alias("rounded"), "near_lng", "near_lat", "areas", "distance_km"))
+        own = _halved(places, level, "around", "own").drop("one", "n")
+        least = _least_distance("own_low", "own_high", "part_low", "part_high")
+        bounds = [F.struct(_most_distance("own_low", "own_high", p).alias("most"), F.col(p).alias("near")) for p in ("near", "one")]
+        # Most cubes are dropped by the last step's bound, before they are shuffled for a closer one.
+        met = found.join(own, "around").join(cubes, "cube").where(least <= bounds[0]["most"] + _SLACK).select(
+            "own", "part", least.alias("least"), F.least(*bounds).alias("bound")
+        )
+        met = met.withColumn("bound", F.min("bound").over(Window.partitionBy("own"))).where(F.col("least") <= F.col("bound.most") + _SLACK)
+        found = stored(met.select(F.col("own").alias("around"), F.col("part").alias("cube"), "bound.near"), "near-cubes")
+    found = found.join(cubes.select(F.col("part").alias("cube"), "part_low", "part_high"), "cube")
     kept = [c for c in open_places.columns if c not in ("lng", "lat")]
-    nearest = pairs.groupBy("lng", "lat", *kept).agg(best.alias("best"))
-    return nearest.select("lng", "lat", *kept, "best.near_lng", "best.near_lat", "best.areas", "best.distance_km")
+    found = places.withColumn("around", _cube(level)).join(found, "around").where(
+        _least_distance("at", "at", "part_low", "part_high") <= _most_distance("at", "at", "near") + _SLACK
+    ).select("lng", "lat", *kept, "cube")
+    near = known.select(_cube(level).alias("cube"), F.col("lng").alias("near_lng"), F.col("lat").alias("near_lat"), "areas")
+    rounded = F.round(great_circle_km("lng", "lat", "near_lng", "near_lat"), 9).alias("rounded")
+    best = F.min(F.struct(rounded, "near_lng", "near_lat", "areas")).alias("best")
+    nearest = found.join(near, "cube").groupBy("lng", "lat", *kept).agg(best).select("lng", "lat", *kept, "best.near_lng", "best.near_lat", "best.areas")
+    return nearest.withColumn("distance_km", great_circle_km("lng", "lat", "near_lng", "near_lat"))

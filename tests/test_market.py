@@ -10,6 +10,8 @@ import duckdb
 import numpy as np
 import pytest
 
+from adlens.config import stored
+from adlens.operators import nearest
 from adlens.operators.bidding import bid_win_curve
 from adlens.operators.forecast import inventory_forecast
 from adlens.operators.nearest import nearest_known
@@ -97,3 +99,25 @@ def test_equally_near_ones_go_to_the_smallest(spark):
     table = spark.createDataFrame([(12.0, 0.0, "b"), (10.0, 0.0, "a")], "lng double, lat double, areas string")
     asked = spark.createDataFrame([(11.0, 0.0)], "lng double, lat double")
     assert nearest_known(asked, table).first().areas == "a"
+
+
+def test_open_coordinates_of_a_cube_search_together(spark, monkeypatch):
+    rnd, rows = random.Random(6), []
+
+    def counted(df, name):
+        rows.append((name, df.count()))
+        return stored(df, name)
+
+    monkeypatch.setattr(nearest, "stored", counted)
+    asked = [(116 + rnd.random() / 100, 40 + rnd.random() / 100) for _ in range(2000)]
+    table = spark.createDataFrame([(116 + i / 50, 40.0, "area") for i in range(20)], "lng double, lat double, areas string")
+    assert nearest_known(spark.createDataFrame(asked, "lng double, lat double"), table).count() == 2000
+    assert sum(n for name, n in rows if name == "near-cubes") < 200
+
+
+def test_nearest_with_missing_and_repeated_coordinates(spark):
+    table = spark.createDataFrame([(10.0, 1.0, "a")] * 2 + [(10.0, 2.0, None), (None, 1.0, "b"), (10.0, None, "c")], "lng double, lat double, areas string")
+    asked = spark.createDataFrame([(10.0, 1.2, None)] * 2 + [(10.0, 1.9, 3), (None, 1.0, 4), (10.0, None, 5)], "lng double, lat double, events long")
+    got = sorted((r.lat, r.events, r.near_lat, r.areas) for r in nearest_known(asked, table).collect())
+    assert got == [(1.2, None, 1.0, "a"), (1.9, 3, 2.0, None)]
+    assert nearest_known(asked.limit(0), table).collect() == []

@@ -134,10 +134,16 @@ def _add_version(store: PS.ProfileStore, profiles: DataFrame, version: int) -> N
     store.append(PR.nest_profiles(profiles), version, PS.DEFAULT_FAMILY)
 
 
-def _append(store: PS.ProfileStore, profiles: DataFrame, version: int) -> DataFrame:
-    """Stores long-form profiles as family fff, and reads them back in long form."""
-    _add_version(store, profiles, version)
-    return PS.latest_weights(store.written_rows().where(F.col("version") == version)).select("user_key", "tag", "weight")
+def _append(store: PS.ProfileStore, profiles: DataFrame, version: int | None) -> DataFrame:
+    """Stores long-form profiles, one row per device and tag, as family fff, and reads them back.
+
+    ``version`` defaults to one above the highest stored, which then holds each device
+    once. A given one may be there already and hold a device twice.
+    """
+    v = version if version is not None else store.max_version() + 1
+    _add_version(store, profiles, v)
+    written = store.written_rows().where(F.col("version") == v)
+    return PS.latest_weights(written, one_row_each=version is None).select("user_key", "tag", "weight")
 
 
 def profile_build_store(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -146,9 +152,7 @@ def profile_build_store(spark: SparkSession, data_dir: str, version: int | None
     V defaults to one above the highest stored version. The store's existing
     files are only read; the new version goes to new files.
     """
-    store = _store(spark, data_dir)
-    v = version if version is not None else store.max_version() + 1
-    return _append(store, _profiles(spark, data_dir), v)
+    return _append(_store(spark, data_dir), _profiles(spark, data_dir), version)
 
 
 def profile_store_read(spark: SparkSession, data_dir: str, family: str = PS.DEFAULT_FAMILY) -> DataFrame:
@@ -180,9 +184,8 @@ def profile_merge_decay(
     above the highest stored by default), and read back in long form.
     """
     store = _store(spark, data_dir)
-    v = version if version is not None else store.max_version() + 1
     old = PS.latest_weights(store.rows(), PS.DEFAULT_FAMILY)
-    return _append(store, PR.merge_with_decay(_profiles(spark, data_dir), old, decay), v)
+    return _append(store, PR.merge_with_decay(_profiles(spark, data_dir), old, decay), version)
 
 
 def log_to_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:

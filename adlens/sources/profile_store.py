@@ -90,14 +90,14 @@ def compact(store_rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_weights(store_rows: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+def latest_weights(store_rows: DataFrame, family: str = DEFAULT_FAMILY, one_row_each: bool = False) -> DataFrame:
     """Long form of each user's newest ``family`` profile: (user_key, tag, weight).
 
     Null or empty tag lists give no rows; a tag listed twice keeps its larger weight.
+    ``one_row_each`` says that no user has a second row and no list a tag twice, as in
+    a version that was written once. Then there is nothing to choose and no shuffle.
     """
-    newest = latest_of_family(store_rows.where(F.col("family") == F.lit(family)), family)
-    return (
-        newest.select("user_key", F.explode("tags").alias("t"))
-        .groupBy("user_key", F.col("t.tag").alias("tag"))
-        .agg(F.max("t.weight").alias("weight"))
-    )
+    rows = store_rows.where(F.col("family") == F.lit(family))
+    newest = rows if one_row_each else latest_of_family(rows, family)
+    weights = newest.select("user_key", F.explode("tags").alias("t")).select("user_key", "t.tag", "t.weight")
+    return weights if one_row_each else weights.groupBy("user_key", "tag").agg(F.max("weight").alias("weight"))

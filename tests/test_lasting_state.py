@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from adlens.operators import profiles as PR
 from adlens.plans import profiles, reports, responses, streams
+from adlens.schema import PROFILE_STORE_SCHEMA
+from adlens.sources.profile_store import latest_weights
 from tests.test_streaming import _drop, _parts, _rows
 
 
@@ -42,6 +44,26 @@ def test_built_profiles_are_read_and_built_upon(spark, sf0001, state_dir):
     assert len(versions) == 3 and max(versions) - min(versions) == 2
 
 
+def test_a_new_version_is_read_back_without_a_shuffle(spark, sf0001, state_dir):
+    for job in (profiles.profile_build_store, profiles.profile_merge_decay):
+        assert "Exchange" not in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_version_that_is_written_twice_holds_each_profile_once(spark, sf0001, state_dir):
+    first = _rows(profiles.profile_build_store(spark, sf0001, version=10**6), 2)
+    assert first == _rows(_user_profiles(spark, sf0001), 2)
+    assert _rows(profiles.profile_build_store(spark, sf0001, version=10**6), 2) == first
+
+
+def test_new_weights_without_a_shuffle_are_those_with_one(spark):
+    """Made-up rows: no tags, an empty list, a tag without a name and another family."""
+    tags = [[("Ka", 2), (None, 1)], None, [], [("Kb", None)], [("Kc", 4)]]
+    rows = [(f"d{i}" if i else None, "ff" if i == 4 else "fff", t, 7) for i, t in enumerate(tags)]
+    stored = spark.createDataFrame(rows, PROFILE_STORE_SCHEMA)
+    got = _rows(latest_weights(stored, one_row_each=True), 2)
+    assert got == _rows(latest_weights(stored), 2) and len(got) == 3
+
+
 def test_the_same_log_lines_again_change_no_profile(spark, sf0001, state_dir):
     first = _rows(profiles.log_to_profile_store(spark, sf0001), 4)
     assert _rows(profiles.log_to_profile_store(spark, sf0001), 4) == first

@@ -220,10 +220,16 @@ def stream_profile_upsert(
         _add_to_profile, f"user_key string, {lists}", lists, "update", GroupStateTimeout.NoTimeout
     )
 
+    first_run = store.written_rows().where(F.col("version") > base_version).isEmpty()
+    batches = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        batches.append(batch_id)
         nested = batch.select("user_key", F.array_sort(F.arrays_zip("tag", "weight")).alias("tags"))
         store.append(nested, base_version + batch_id + 1, DEFAULT_FAMILY)
 
     run_until_caught_up(profiles.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
     written = store.written_rows().where(F.col("version") > base_version)
-    return latest_weights(written, DEFAULT_FAMILY).select("user_key", "tag", "weight")
+    # A batch holds each device once, so after a first one there are no older profiles to leave out.
+    alone = first_run and len(batches) == 1
+    return latest_weights(written, DEFAULT_FAMILY, one_row_each=alone).select("user_key", "tag", "weight")

@@ -140,10 +140,16 @@ def test_profile_stream_with_odd_events(spark, scratch_dir):
     stop = spark.createDataFrame([("stop",), (None,)], "word string")
     store = ProfileStore(spark, write_path=os.path.join(scratch_dir, "store"))
     paths = SJ.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out"))
-    got = {(r.user_key, r.tag): r.weight for r in SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0).collect()}
+    first = SJ.stream_profile_upsert(spark, src, stop, store, paths, base_version=0)
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    got = {(r.user_key, r.tag): r.weight for r in first.collect()}
     assert got == {(r.user_key, r.tag): r.weight for r in PR.user_profiles(made, stop).collect()}
     assert got["d1", "Krun"] == 3 and got["d2", "Krun"] == 1 and {k for k, _ in got} == {"d1", "d2"}
 
+    # The first batch again, as after a restart before it was committed, adds nothing.
+    again = SJ.StreamPaths(os.path.join(scratch_dir, "ck2"), paths.output)
+    assert {(r.user_key, r.tag): r.weight for r in SJ.stream_profile_upsert(spark, src, stop, store, again, base_version=0).collect()} == got
+
 
 def test_batches_written_twice_count_once(spark, scratch_dir):
     write = VIEWS.batch_writer(scratch_dir)
